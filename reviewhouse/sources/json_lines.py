@@ -142,14 +142,16 @@ def read_json_inferred(lines: DataFrame, line_col: str = "line", lenient: bool =
     return reader.json(texts)
 
 
-_KIND_OF_TYPE = (
-    F.when(F.col("_type").startswith("OBJECT"), F.lit("object"))
-    .when(F.col("_type").startswith("ARRAY"), F.lit("array"))
-    .when(F.col("_type") == "STRING", F.lit("string"))
-    .when(F.col("_type") == "BOOLEAN", F.lit("boolean"))
-    .when(F.col("_type") == "VOID", F.lit("null"))
-    .otherwise(F.lit("number"))
-)
+def _json_kind(variant_type: Column) -> Column:
+    """JSON kind of a value from its variant type name."""
+    return (
+        F.when(variant_type.startswith("OBJECT"), F.lit("object"))
+        .when(variant_type.startswith("ARRAY"), F.lit("array"))
+        .when(variant_type == "STRING", F.lit("string"))
+        .when(variant_type == "BOOLEAN", F.lit("boolean"))
+        .when(variant_type == "VOID", F.lit("null"))
+        .otherwise(F.lit("number"))
+    )
 
 
 def json_field_profile(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -166,8 +168,7 @@ def json_field_profile(lines: DataFrame, line_col: str = "line") -> DataFrame:
     fields = (
         parsed.where(is_object)
         .select(F.variant_explode("_v"))
-        .select(F.col("key").alias("field"), F.schema_of_variant("value").alias("_type"))
-        .select("field", _KIND_OF_TYPE.alias("kind"))
+        .select(F.col("key").alias("field"), _json_kind(F.schema_of_variant("value")).alias("kind"))
         .groupBy("field", "kind")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
