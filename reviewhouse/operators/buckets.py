@@ -19,6 +19,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewhouse.operators.ranking import running_total
+
 NUM_BUCKETS = 30
 RELATIVE_ERROR = 0.01
 
@@ -52,59 +54,31 @@ def approx_price_splits(
     )
 
 
-def _block_bounds(distinct_prices: DataFrame, blocks: int) -> list[float]:
-    """Roughly equal-sized ranges of the distinct prices (at most ``blocks - 1`` bounds)."""
-    if blocks <= 1:
-        return []
-    fractions = [k / blocks for k in range(1, blocks)]
-    row = distinct_prices.agg(F.percentile_approx("price", fractions, 10_000).alias("b")).first()
-    bounds = row["b"] if row is not None and row["b"] is not None else []
-    return sorted(set(bounds))
-
-
 def _count_at_most(values: list[float], price: Column) -> Column:
     if not values:
         return F.lit(0)
     return F.size(F.filter(F.array(*[F.lit(float(v)) for v in values]), lambda s: s <= price))
 
 
-def exact_price_splits(df: DataFrame, price: str = "price", num_buckets: int = NUM_BUCKETS, blocks: int | None = None) -> DataFrame:
+def exact_price_splits(df: DataFrame, price: str = "price", num_buckets: int = NUM_BUCKETS, ranges: int | None = None) -> DataFrame:
     """Exact equal-frequency splits, one row per distinct split value.
 
     For ``i = 1 .. B-1`` the split is the smallest price ``v`` such that
     ``count(prices <= v) * B >= i * n``; equal splits collapse and are numbered
     ``split_no = 0, 1, ...`` in ascending order. No rows when there is no price.
 
-    The cumulative counts are a two-level prefix sum: distinct prices (with
-    their counts) are cut into ``blocks`` value ranges; block totals give each
-    block's offset, and a window within each block finishes the sum.
+    Prices are first counted per distinct value (a partial aggregate, so a
+    price shared by a third of all rows is one row), then a range-partitioned
+    running total gives ``count(prices <= v)`` for each distinct ``v``.
     """
-    spark = df.sparkSession
-    if blocks is None:
-        blocks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     counts = _valid_prices(df, price).groupBy("price").agg(F.count(F.lit(1)).alias("cnt"))
-    bounds = _block_bounds(counts.select("price"), blocks)
-    with_block = counts.withColumn("block", _count_at_most(bounds, F.col("price")))
-    block_totals = with_block.groupBy("block").agg(F.sum("cnt").alias("block_cnt"))
-    # At most ``blocks`` rows: a single-partition window over them is cheap.
-    all_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = block_totals.select(
-        "block",
-        F.coalesce(F.sum("block_cnt").over(before), F.lit(0)).alias("offset"),
-        F.sum("block_cnt").over(all_blocks).alias("n"),
-    )
-    within = Window.partitionBy("block").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = (
-        with_block.join(F.broadcast(offsets), "block")
-        .withColumn("cum", F.col("offset") + F.sum("cnt").over(within))
-        .withColumn("prev", F.col("cum") - F.col("cnt"))
-    )
+    cumulative = running_total(counts, "price", "cnt", out_col="cum", ranges=ranges)
     # Whole-number division keeps the comparison exact at any row count.
-    hi_i = F.expr(f"(cum * {int(num_buckets)}) div n")
-    lo_i = F.expr(f"(prev * {int(num_buckets)}) div n")
+    hi_i = F.expr(f"(cum * {int(num_buckets)}) div total")
+    lo_i = F.expr(f"((cum - cnt) * {int(num_buckets)}) div total")
     # ``v`` is split i for every i in (lo_i, hi_i] that is also below B.
     splits = cumulative.where((hi_i > lo_i) & (lo_i < num_buckets - 1)).select("price")
+    # At most B - 1 rows reach this window.
     return splits.select(
         (F.row_number().over(Window.orderBy("price")) - 1).cast("int").alias("split_no"),
         F.col("price").alias("split"),

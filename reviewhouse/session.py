@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for. Adaptive execution re-plans joins at run
 # time (broadcast only once a side's measured size is small), coalesces small
@@ -39,30 +39,38 @@ def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
     return conf
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate data.
 
-    Raises when it is unset: iterative jobs cut their lineage there, and a
-    machine-local fallback would not survive the loss of an executor.
+    The cluster's ``spark.checkpoint.dir`` when set, else the session's
+    warehouse folder -- both are cluster-wide settings, never a machine-local
+    temporary folder.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if found:
-        return found
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir() or conf
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a shared folder "
-        "(for example on HDFS or object storage) before running this job"
-    )
+        return found.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_reviewhouse"
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for one run.
+    """A new, unique folder under the shared root for one run.
 
     Each call returns a path that did not exist before, so runs never clear or
     overwrite each other's files.
     """
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/reviewhouse/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/reviewhouse/{purpose}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Materialise ``df`` durably and return a DataFrame reading it back.
+
+    Uses ``checkpoint()`` when the session has a checkpoint folder, else writes
+    a Parquet table under the shared root. Either survives the loss of the
+    executors that computed it, unlike a local checkpoint.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = scratch_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

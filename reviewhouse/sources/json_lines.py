@@ -163,12 +163,17 @@ def json_field_profile(lines: DataFrame, line_col: str = "line") -> DataFrame:
     aggregates, so a field present on every line costs one row per task before
     the shuffle.
     """
+    spark = lines.sparkSession
     parsed = lines.select(F.try_parse_json(F.col(line_col)).alias("_v"))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+    objects = parsed.where(is_object)
+    members = spark.sql(
+        "SELECT e.key AS field, schema_of_variant(e.value) AS _type "
+        "FROM {objects} AS o, LATERAL variant_explode(o._v) AS e",
+        objects=objects,
+    )
     fields = (
-        parsed.where(is_object)
-        .select(F.variant_explode("_v"))
-        .select(F.col("key").alias("field"), _json_kind(F.schema_of_variant("value")).alias("kind"))
+        members.select("field", _json_kind(F.col("_type")).alias("kind"))
         .groupBy("field", "kind")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
