@@ -35,46 +35,59 @@ def strip_nul(text: Column | str) -> Column:
     return F.translate(as_col(text), "\x00", "")
 
 
-def _date_tokens(review_time: Column | str) -> Column:
-    # Split on single spaces: adjacent spaces give empty tokens.
-    return F.split(as_col(review_time), " ")
+def _token(text: Column, n: int) -> Column:
+    """The ``n``-th (1-based) single-space-separated token of ``text``."""
+    return F.substring_index(F.substring_index(text, " ", n), " ", -1) if n > 1 else F.substring_index(text, " ", 1)
 
 
 def review_date_complete(review_time: Column | str) -> Column:
-    """True when the date text is not NULL and has at least three tokens."""
+    """True when the date text is not NULL and splits on single spaces into at
+    least three tokens (that is, holds at least two spaces)."""
     rt = as_col(review_time)
-    return F.coalesce(rt.isNotNull() & (F.size(_date_tokens(rt)) >= 3), F.lit(False))
+    # Text before the second space differs from the whole text iff there is one.
+    return F.coalesce(F.substring_index(rt, " ", 2) != rt, F.lit(False))
 
 
 def review_date_parts(review_time: Column | str, default_month: str = DEFAULT_MONTH):
-    """(year, month, day) text tokens of ``MM d, yyyy``.
-
-    The month is the first token (empty becomes ``default_month``), the day the
-    second with commas removed, the year the third.
-    """
-    tokens = _date_tokens(review_time)
-    month = F.get(tokens, 0)
+    """(year, month, day) text of ``MM d, yyyy``: the month is the first token
+    (empty becomes ``default_month``), the day the second without commas, the
+    year the third. Tokens are cut with byte-level string functions, which is
+    much cheaper than a regular-expression split."""
+    rt = as_col(review_time)
+    month = _token(rt, 1)
     month = F.when(month == "", F.lit(default_month)).otherwise(month)
-    day = F.translate(F.get(tokens, 1), ",", "")
-    year = F.get(tokens, 2)
+    day = F.translate(_token(rt, 2), ",", "")
+    year = _token(rt, 3)
     return year, month, day
 
 
+def _digits(text: Column, min_len: int, max_len: int) -> Column:
+    return (F.length(text) >= min_len) & (F.length(text) <= max_len) & (F.translate(text, "0123456789", "") == "")
+
+
+def days_in_month(year: Column, month: Column) -> Column:
+    """Length of a month in the proleptic Gregorian calendar (integer arithmetic only)."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(month.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+
+
 def review_date(review_time: Column | str, default_month: str = DEFAULT_MONTH) -> Column:
     """The repaired review date, or NULL when the text names no real date.
 
     A valid text has a four-digit year and a one- or two-digit month and day
-    forming a real calendar date.
+    forming a real calendar date (month 1..12, day within the month). The
+    check is integer arithmetic, so no row pays for a failed parse.
     """
     rt = as_col(review_time)
     year, month, day = review_date_parts(rt, default_month)
-    shaped = (
-        year.rlike("^[0-9]{4}$") & month.rlike("^[0-9]{1,2}$") & day.rlike("^[0-9]{1,2}$")
-    )
-    return F.when(
-        review_date_complete(rt) & shaped,
-        F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-M-d"),
-    )
+    shaped = review_date_complete(rt) & _digits(year, 4, 4) & _digits(month, 1, 2) & _digits(day, 1, 2)
+    y, m, d = year.try_cast("int"), month.try_cast("int"), day.try_cast("int")
+    real = (m >= 1) & (m <= 12) & (d >= 1) & (d <= days_in_month(y, m)) & (y >= 1)
+    return F.when(shaped & real, F.make_date(y, m, d))
 
 
 def review_date_status(review_time: Column | str, default_month: str = DEFAULT_MONTH) -> Column:

@@ -39,8 +39,12 @@ def kept_reviews(reviews: DataFrame, default_month: str = DEFAULT_MONTH) -> Data
 
     Repeated rows stay; every input column is kept.
     """
+    # The date comes out of a one-row generator, so the optimizer cannot copy
+    # its expression into the filter below: it is computed once per row, and
+    # the generated code stays small enough to be compiled by the JIT.
+    dated = F.inline(F.array(F.struct(review_date("reviewTime", default_month).alias("review_date"))))
     return (
-        reviews.withColumn("review_date", review_date("reviewTime", default_month))
+        reviews.select("*", dated)
         .where(F.col("review_date").isNotNull())
         .withColumn("rating", rating_to_int("overall"))
     )
@@ -98,8 +102,7 @@ def parse_review_dates(reviews: DataFrame, default_month: str = DEFAULT_MONTH) -
 
 def impute_missing_month(reviews: DataFrame, default_month: str = DEFAULT_MONTH) -> DataFrame:
     """Rows whose month token is empty, with the date repaired to ``default_month``."""
-    tokens = F.split("reviewTime", " ")
-    missing_month = review_date_complete("reviewTime") & (F.get(tokens, 0) == "")
+    missing_month = review_date_complete("reviewTime") & (F.substring_index("reviewTime", " ", 1) == "")
     return reviews.where(missing_month).select(
         "reviewTime", review_date("reviewTime", default_month).alias("review_date")
     )
