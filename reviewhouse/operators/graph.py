@@ -3,7 +3,7 @@
 Both are iterations of joins and aggregations. No vertex's neighbourhood is
 ever collected into one row or one task: per-vertex minima and rank sums are
 partial aggregates, so a product listed by a third of all records is
-combined inside every task before its shuffle. Lineage is cut every few
+combined inside every task before its shuffle. Lineage is cut every
 round (``cut_lineage``): each round refers to the previous one several times,
 so without the cut the query plan itself would grow exponentially; with it a
 lost executor recomputes at most one round.
