@@ -462,3 +462,12 @@ def approx_heavy_products(spark: SparkSession, data_dir: str, share: float = 0.0
     per_product = facts(spark, data_dir).groupBy("product_id").agg(F.count(F.lit(1)).alias("review_count"))
     total = per_product.agg(F.sum("review_count").alias("n")).first()["n"] or 0
     return per_product.where(F.col("review_count") >= F.lit(share * total))
+
+
+def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of distinct review texts (20 words or more) whose word 3-shingle
+    Jaccard index is at least 0.8, found by MinHash banding."""
+    from reviewhouse.operators.similarity import near_duplicate_pairs
+
+    texts = read_reviews(spark, data_dir).select(F.col("reviewText").alias("text"))
+    return near_duplicate_pairs(texts)
