@@ -55,3 +55,19 @@ class Warehouse:
             for n in names
         ]
         return reduce(DataFrame.unionByName, counts)
+
+    def export_jdbc(self, names: tuple[str, ...], url: str, properties: dict[str, str]) -> DataFrame:
+        """Copy tables into a relational database, replacing each table there,
+        and return the row count read back from the database for each.
+
+        ``properties`` carries the driver class and credentials. Each table is
+        written in parallel by its partitions; the counts are read with one
+        ``SELECT COUNT(*)`` per table pushed down to the database.
+        """
+        counts = []
+        for name in names:
+            self.table(name).write.mode("overwrite").jdbc(url, name, properties=properties)
+            back = self.spark.read.jdbc(url, f"(SELECT COUNT(*) AS row_count FROM {name}) counted", properties=properties)
+            counts.append(back.select(F.lit(name).alias("table_name"), F.col("row_count").cast("long")))
+        return reduce(DataFrame.unionByName, counts)
+
