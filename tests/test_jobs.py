@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import gzip
 import json
-import math
 import os
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from compare import bag
 from reviewhouse.operators import reviews as rv

@@ -7,7 +7,6 @@ import re
 from itertools import combinations
 
 import pyarrow.parquet as pq
-import pytest
 
 from reviewhouse.operators.similarity import near_duplicate_pairs
 from reviewhouse.plans import reviews as rq
