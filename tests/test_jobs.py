@@ -205,3 +205,26 @@ def test_review_merge_matches_brute_force(spark, sf0001):
     reviews = read_reviews(spark, sf0001)
     once = jobs.merge_review_drop(reviews, json_lines.parse_review_lines(lines))
     assert bag(once.collect()) == bag(want)
+
+
+def test_review_drop_applied_twice_changes_nothing(spark, sf0001, tmp_path):
+    from reviewhouse.operators import keys
+    from reviewhouse.schemas import FACT_REVIEW_KEY
+    from pyspark.sql import functions as F
+
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    history = rq.facts(spark, sf0001, extra=("ingest_ts",)).where(
+        F.col("reviewer_id").isNotNull() & F.col("product_id").isNotNull()
+    )
+    settled = keys.latest_per_key(
+        history.withColumn("_arrival", F.unix_micros("ingest_ts")).drop("ingest_ts"),
+        FACT_REVIEW_KEY,
+        ("_arrival", "rating", "reviewer_name"),
+    ).withColumn("review_month", F.trunc("review_date", "month"))
+    warehouse.write("facts_by_month", settled, partition_by=("review_month",))
+    lines = spark.read.parquet(os.path.join(sf0001, "review_lines.parquet"))
+    drop = json_lines.parse_review_lines(lines)
+    once = bag(jobs.upsert_review_drop(warehouse, drop).collect())
+    twice = bag(jobs.upsert_review_drop(warehouse, drop).collect())
+    assert once == twice
+    assert once == bag(jobs.merge_review_drop(read_reviews(spark, sf0001), drop).collect())
