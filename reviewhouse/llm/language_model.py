@@ -17,14 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewhouse.llm.blocks import packed
 from reviewhouse.llm.frames import read_table, stored
 from reviewhouse.llm.words import Words, mixed, pieces, words_of
 
-BLOCK_BYTES = 24 << 20  # text in a block
 STATES = 2000  # a word is a state if it makes up at least 1/STATES of the tokens, so there are no more
 DISCOUNT = 0.75
 LEAST_ARC = 2  # times a word must follow a state to get an arc there
@@ -45,33 +44,9 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """Documents in blocks, a compressed Arrow table each."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, n = [], 0, 0
-
-        def row() -> pa.RecordBatch:
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                out.write_table(pa.Table.from_batches(held).combine_chunks())
-            return pa.record_batch([pa.array([(TaskContext.get().partitionId() << 32) + n]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "docs"])
-
-        for batch in pieces(batches, "text"):
-            held.append(batch)
-            size += batch.nbytes
-            if size >= BLOCK_BYTES:
-                yield row()
-                held, size, n = [], 0, n + 1
-        if held:
-            yield row()
-
-    return docs.mapInArrow(pack, "block long, docs binary")
-
-
-def _texts(packed: bytes) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def _texts(block: bytes) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """The documents of a block, a piece at a time, with their tokens."""
-    for batch in pieces(pa.ipc.open_stream(packed), "text"):
+    for batch in pieces(pa.ipc.open_stream(block), "text"):
         yield batch, *_tokens(words_of(batch.column("text")))
 
 
@@ -92,9 +67,9 @@ def _counts(blocks: DataFrame, states: np.ndarray | None) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, packed in (row for b in batches for row in zip(b.column(0), b.column(1), strict=True)):
+        for block, docs in (row for b in batches for row in zip(b.column(0), b.column(1), strict=True)):
             seen = []
-            for batch, tokens, first in _texts(packed.as_py()):
+            for batch, tokens, first in _texts(docs.as_py()):
                 train = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), np.diff(first))
                 before = np.full(len(tokens), ROOT) if states is None else _states_before(tokens, first, states)
                 use = np.ones(len(tokens), bool) if states is None else before != ROOT
@@ -167,7 +142,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     the root alone (add-one smoothed word counts), ``score`` the whole automaton; both are log10
     probabilities. A null or empty text is its end alone. Rows with the same id are scored one by one.
     """
-    blocks = stored(_packed(docs.select("doc_id", "text", "held_out")), "blocks")
+    blocks = stored(packed(docs.select("doc_id", "text", "held_out")), "blocks")
 
     def totals(counts: DataFrame) -> DataFrame:
         # A word has one row for each block at most, so a frequent word is no heavy group.
@@ -190,10 +165,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
         used[r.state] = r.used
     failure = np.log10(np.maximum(1 - used / state_counts, 1e-12))
 
-    def score(packed: pa.Table, arcs: pa.Table) -> pa.Table:
+    def score(held: pa.Table, arcs: pa.Table) -> pa.Table:
         model = Automaton(arcs, states, state_counts, failure, tokens, vocabulary)
         out = []
-        for content in packed.column("docs"):
+        for content in held.column("docs"):
             for batch, words, first in _texts(content.as_py()):
                 weights, low, known = model.walk(words, first)
                 total = lambda x, at=first[:-1]: np.add.reduceat(x, at)

@@ -49,7 +49,7 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
 _powers: dict[str, np.ndarray] = {}
 
 
-def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     if not _powers or len(_powers["up"]) < n:
         n = max(n, PIECE_BYTES + 1)
         _powers.update(up=powers(MULTIPLIER, n), down=powers(INVERSE, n))
@@ -78,6 +78,23 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int = PIECE_BYT
             start = end
 
 
+def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows of a sorted stream in tables that never part the rows of a key."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        if not len(keys):
+            continue
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last or (held and held[-1].column(key)[-1].as_py() != keys[0]):
+            cut = last if last else 0
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held, batch = [], batch.slice(cut)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 @dataclass
 class Words:
     hashes: np.ndarray  # of every word, in order
@@ -101,7 +118,7 @@ def words_of(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
     cut[at] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    up, down = _powers_up_to(len(data) + 1)
+    up, down = powers_up_to(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=total[1:])
     hashes = mixed((total[ends] - total[starts]) * down[starts])
