@@ -45,7 +45,7 @@ class Anchors:
         self.data, self.at = words.text_buffer(texts)
         self.sizes = np.diff(self.at)
         none = np.zeros(0, np.int64)
-        self.keys, self.first, self.last, self.text = none.view(np.uint64), none, none, none
+        self.keys, self.first, self.last, self.text, self.place = none.view(np.uint64), none, none, none, none
         if len(self.data) < WINDOW:
             return
         hashes = _rolled(self.data, ANCHOR)
@@ -62,7 +62,7 @@ class Anchors:
         new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (text[starts][1:] != text[starts][:-1])])[: len(place)])
         self.first, self.text = starts[new], text[starts[new]]
         self.last = starts[np.concatenate([new[1:] - 1, [len(starts) - 1]])[: len(new)]]
-        self.keys = hashes[place[new]]
+        self.keys, self.place = hashes[place[new]], place[new]
 
 
 def _blocks(column: pa.ChunkedArray) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -114,11 +114,11 @@ def _shared_keys(blocks: DataFrame) -> DataFrame:
     return blocks.mapInArrow(keys, schema).repartition("key").sortWithinPartitions("key").mapInArrow(several, schema)
 
 
-SPANS = pa.schema({"key": pa.int64(), "id": pa.int64(), "block": pa.int64(), "row": pa.int32(), "start": pa.int64(), "windows": pa.int32(), "content": pa.int64(), "bytes": pa.binary()})
-SPANS_SQL = "key long, id long, block long, row int, start long, windows int, content long, bytes binary"
+SPANS = pa.schema({"key": pa.int64(), "id": pa.int64(), "block": pa.int64(), "row": pa.int32(), "start": pa.int64(), "windows": pa.int32(), "anchor": pa.int32(), "content": pa.int64(), "bytes": pa.binary()})
+SPANS_SQL = "key long, id long, block long, row int, start long, windows int, anchor int, content long, bytes binary"
 
 
-def _occurrences(held: pa.Table, shared: pa.Table) -> pa.Table:
+def _occurrences(held: pa.Table, shared: pa.Table, common_from: int) -> pa.Table:
     """The windows of a block's shared anchors, with their bytes.
 
     Windows of common anchors are rows of their own, keyed by their hash and without bytes. Copies of a
@@ -137,23 +137,23 @@ def _occurrences(held: pa.Table, shared: pa.Table) -> pa.Table:
         keys = anchors.keys.view(np.int64)
         at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
         use = (known[at] == keys) & ~copy[anchors.text]
-        common = use & (n[at] > COMMON)
+        common = use & (n[at] > common_from)
         use &= ~common
         data, begin = anchors.data.tobytes(), anchors.at[anchors.text]
 
-        def table(keys, text, start, windows, content, strings, row=row, ids=ids):
-            return pa.table([pa.array(keys), pa.array(ids[text]), pa.array(np.full(len(text), block)), pa.array((row + text).astype(np.int32)), pa.array(start), pa.array(windows.astype(np.int32)), pa.array(content), strings], schema=SPANS)
+        def table(keys, text, start, windows, anchor, content, strings, row=row, ids=ids):
+            return pa.table([pa.array(keys), pa.array(ids[text]), pa.array(np.full(len(text), block)), pa.array((row + text).astype(np.int32)), pa.array(start), pa.array(windows.astype(np.int32)), pa.array(anchor.astype(np.int32)), pa.array(content), strings], schema=SPANS)
 
         first, last = anchors.first[use], anchors.last[use]
         strings = [data[a : b + WINDOW] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
         content = _content(anchors.data, first, last + WINDOW)
-        out.append(table(keys[use], anchors.text[use], first - begin[use], last - first + 1, content, pa.array(strings, pa.binary())))
+        out.append(table(keys[use], anchors.text[use], first - begin[use], last - first + 1, anchors.place[use] - first, content, pa.array(strings, pa.binary())))
         if common.any():
             windows = (anchors.last - anchors.first + 1)[common]
             text = np.repeat(anchors.text[common], windows)
             start = np.repeat(anchors.first[common] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
             hashes = _rolled(anchors.data, WINDOW)[start].view(np.int64)
-            out.append(table(hashes, text, start - anchors.at[text], np.ones(len(text)), np.zeros(len(text), np.int64), pa.nulls(len(text), pa.binary())))
+            out.append(table(hashes, text, start - anchors.at[text], np.ones(len(text)), np.zeros(len(text)), np.zeros(len(text), np.int64), pa.nulls(len(text), pa.binary())))
     return pa.concat_tables(out) if out else SPANS.empty_table()
 
 
@@ -191,10 +191,26 @@ def _first_documents(strings: list[bytes], ids: list[int]) -> list[list[int]]:
     return firsts
 
 
+def _alike_around(anchors: dict[bytes, int]) -> list[bytes]:
+    """Those of the strings (with the place of their anchor) that can share a window with another.
+
+    A window reaches at least half of its other bytes to the left or to the right of the anchor.
+    """
+    half = (WINDOW - ANCHOR) // 2
+    left: dict[bytes, list[bytes]] = {}
+    right: dict[bytes, list[bytes]] = {}
+    for s, at in anchors.items():
+        if at >= half:
+            left.setdefault(s[at - half : at], []).append(s)
+        if len(s) - at - ANCHOR >= half:
+            right.setdefault(s[at + ANCHOR : at + ANCHOR + half], []).append(s)
+    return list(dict.fromkeys(s for side in (left, right) for same in side.values() if len(same) > 1 for s in same))
+
+
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of windows sorted by key and id: the stretches of bytes that a smaller id has as well."""
     for table in words.runs(batches, "key"):
-        key, ids, row, block, start, windows, content = (table.column(c).to_numpy() for c in ("key", "id", "row", "block", "start", "windows", "content"))
+        key, ids, row, block, start, windows, anchor, content = (table.column(c).to_numpy() for c in ("key", "id", "row", "block", "start", "windows", "anchor", "content"))
         begins = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         length = np.diff(np.append(begins, len(key)))
         alike = np.minimum.reduceat(content, begins) == np.maximum.reduceat(content, begins)
@@ -208,10 +224,12 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = strings.slice(a, b - a).to_pylist()
             for s, i in zip(own, ids[a:b].tolist(), strict=True):
                 distinct.setdefault(s, i)  # ids ascend
-            firsts = dict(zip(distinct, _first_documents(list(distinct), list(distinct.values())), strict=True))
+            alike_around = _alike_around(dict(zip(own, anchor[a:b].tolist(), strict=True)))
+            firsts = dict(zip(alike_around, _first_documents(alike_around, [distinct[s] for s in alike_around]), strict=True)) if len(alike_around) > 1 else {}
             for k, s in enumerate(own, a):
                 end = -1
-                for i, first in enumerate(firsts[s]):
+                # A string without a fellow can still be a copy of one from an earlier document.
+                for i, first in enumerate(firsts.get(s) or [distinct[s]] * int(windows[k])):
                     if first < ids[k]:
                         if i > end:
                             more.append((block[k], row[k], start[k] + i, start[k] + i + WINDOW))
@@ -243,15 +261,16 @@ def _cut(held: pa.Table, gone: pa.Table, copies: dict[int, int]) -> Iterator[tup
             yield i, text, spans
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """``id``, ``kept`` (the remaining bytes), ``n_bytes`` and ``spans`` (removed [start, end) in bytes) for each document.
 
     Takes ``doc_id`` and ``text``. A null text is empty. Rows with the same id never remove each other's
     bytes; rows without an id come last, as id 2**63 - 1. Matches are judged on the texts as they came in.
+    Windows of anchors that occur more than ``common`` times are matched one by one instead of in a suffix array.
     """
     blocks = stored(packed(docs.select(id_key("doc_id").alias("id"), "text")), "blocks")
     shared = stored(_shared_keys(blocks), "shared-keys")
-    spans = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_occurrences, SPANS_SQL)
+    spans = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(lambda held, keys: _occurrences(held, keys, common), SPANS_SQL)
     gone = spans.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_removed, "block long, row int, start long, end long")
     # Whole copies travel with the stretches: their key is in ``start`` and the first id in ``end``.
     copies = shared.where("whole").select("block", F.lit(-1).alias("row"), F.col("key").alias("start"), F.col("first").alias("end"))
@@ -271,9 +290,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     return blocks.groupBy("block").cogroup(both).applyInArrow(finish, "id long, kept binary, n_bytes long, spans array<struct<start:long,end:long>>")
 
 
-def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def documents_without_repeats(spark: SparkSession, data_dir: str, common: int = COMMON) -> DataFrame:
     """What each document keeps once passages of earlier documents are removed."""
-    kept = remove_repeats(read_table(spark, data_dir, "documents"))
+    kept = remove_repeats(read_table(spark, data_dir, "documents"), common)
     return kept.select(
         F.col("id").alias("doc_id"),
         "n_bytes",
