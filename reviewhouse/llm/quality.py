@@ -54,8 +54,9 @@ def _repeat_words(words: Column) -> Column:
         return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("long")).otherwise(let(ordered, repeated))
 
     def windows(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(hashes) - (WINDOW - 1))
-        return let(F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, WINDOW))), among)
+        starts = F.sequence(F.lit(0), F.size(hashes) - WINDOW)
+        # Not slice(), which copies the whole array each time.
+        return let(F.transform(starts, lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(WINDOW)])), among)
 
     return F.when(F.size(words) <= WINDOW, F.lit(0).cast("long")).otherwise(let(F.transform(words, lambda w: F.xxhash64(w)), windows))
 
