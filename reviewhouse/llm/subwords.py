@@ -72,9 +72,9 @@ class Lattice:
         return both[both >= 0]
 
     def sample(self, ids: np.ndarray, k: int, noise: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
-        """Up to ``k`` different segmentations: pieces, log-probability and probability to be among the k drawn."""
+        """Up to ``k`` different segmentations: pieces, log-probability and log-probability to be among the k drawn."""
         if not len(ids):
-            return [(ids, 0.0, 1.0)]
+            return [(ids, 0.0, 0.0)]
         # A subtree: its noisy score, the path it branches off from, where, and the ways excluded there.
         queue: list[tuple[float, int, int, tuple[int, ...]]] = [(-noise.gumbel(), -1, 0, ())]
         paths: list[np.ndarray] = []
@@ -108,7 +108,12 @@ class Lattice:
                 taken = (*excluded, int(path[i])) if i == at and parent >= 0 else (int(path[i]),)
                 heapq.heappush(queue, (-float(noisy[i]), len(paths) - 1, i, taken))
         limit = -queue[0][0] if queue else -np.inf
-        return [(self.write(p), s, float(-np.expm1(-np.exp(min(s - limit, 700.0))))) for p, s in zip(paths, scores, strict=True)]
+        return [(self.write(p), s, log_inclusion(s - limit)) for p, s in zip(paths, scores, strict=True)]
+
+
+def log_inclusion(above: float) -> float:
+    """log(1 - exp(-exp(above))): the chance that Gumbel noise lifts a path over the best one left out."""
+    return above if above < -30 else float(np.log(-np.expm1(-np.exp(min(above, 30.0)))))
 
 
 def token_ids(model: sentencepiece.SentencePieceProcessor, texts: list[str]) -> list[np.ndarray]:
@@ -133,7 +138,7 @@ def token_ids(model: sentencepiece.SentencePieceProcessor, texts: list[str]) ->
     return out
 
 
-RESULTS = "token_ids array<int>, samples array<struct<token_ids:array<int>,log_prob:double,inclusion:double>>, decoded boolean"
+RESULTS = "token_ids array<int>, samples array<struct<token_ids:array<int>,log_prob:double,log_inclusion:double>>, decoded boolean"
 
 
 def _lists(values: list[np.ndarray]) -> pa.Array:
@@ -145,8 +150,8 @@ def encode_texts(docs: DataFrame, model_file: str, k: int = SAMPLES, seed: int =
     """Replace ``text`` by ``token_ids``, ``k`` sampled segmentations and ``decoded``.
 
     ``samples`` are different from each other; there are fewer if the text has fewer segmentations. Each has
-    its log-probability and ``inclusion``, the chance of such a draw to hold it, by which losses can be
-    weighted. The noise depends on ``doc_id`` and ``seed`` alone, so a task that is run again draws the same.
+    its log-probability and ``log_inclusion``, the log of the chance that such a draw holds it, by which losses
+    can be weighted. The noise depends on ``doc_id`` and ``seed`` alone, so a task that is run again draws the same.
     ``decoded`` tells whether the pieces of the first sample give the text back. A null text counts as empty:
     no tokens and one empty sample. Input columns with the names of results are replaced.
     """
@@ -164,7 +169,7 @@ def encode_texts(docs: DataFrame, model_file: str, k: int = SAMPLES, seed: int =
             drawn = [lattice.sample(x, k, np.random.Generator(np.random.SFC64([seed, row & (2**64 - 1)]))) for x, row in zip(ids, batch.column("_row").to_pylist(), strict=True)]
             back = model.decode([s[0][0].tolist() for s in drawn], num_threads=1)
             flat = [s for found in drawn for s in found]
-            sample = pa.StructArray.from_arrays([_lists([s[0] for s in flat]), pa.array([s[1] for s in flat], pa.float64()), pa.array([s[2] for s in flat], pa.float64())], ["token_ids", "log_prob", "inclusion"])
+            sample = pa.StructArray.from_arrays([_lists([s[0] for s in flat]), pa.array([s[1] for s in flat], pa.float64()), pa.array([s[2] for s in flat], pa.float64())], ["token_ids", "log_prob", "log_inclusion"])
             ends = pa.array(np.cumsum([0, *map(len, drawn)]).astype(np.int32))
             columns = [batch.column(c) for c in kept]
             yield pa.record_batch([*columns, _lists(ids), pa.ListArray.from_arrays(ends, sample), pa.array([a == b for a, b in zip(back, texts, strict=True)])], [*kept, "token_ids", "samples", "decoded"])
