@@ -20,6 +20,7 @@ from reviewhouse.functions.reviews import (
     DATE_IMPOSSIBLE,
     DATE_INCOMPLETE,
     DATE_OK,
+    date_defect,
     helpful_to_string,
     helpful_votes,
     rating_to_int,
@@ -35,6 +36,7 @@ from reviewhouse.functions.reviews import (
 
 __all__ = [
     "as_col",
+    "date_defect",
     "empty_to_null",
     "trim_space",
     "truncate_label",

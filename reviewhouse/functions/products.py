@@ -38,9 +38,9 @@ def sales_rank_map(sales_rank: Column | str) -> Column:
     NULL when the text is NULL or is not an object whose values are all
     integers. Keys keep the order in which they are written.
     """
-    return F.from_json(
-        as_col(sales_rank), "map<string,bigint>", {"allowSingleQuotes": "true"}
-    )
+    ranks = F.from_json(as_col(sales_rank), "map<string,bigint>", {"allowSingleQuotes": "true"})
+    whole = lambda m: F.when(~F.exists(F.map_values(m), lambda v: v.isNull()), m)
+    return F.get(F.transform(F.array(ranks), whole), F.lit(0))
 
 
 def sales_rank_type(sales_rank: Column | str) -> Column:

@@ -100,6 +100,22 @@ def review_date_status(review_time: Column | str, default_month: str = DEFAULT_M
     )
 
 
+def date_defect(review_time: Column | str, default_month: str = DEFAULT_MONTH) -> Column:
+    """What is wrong with an impossible date: the first defect that applies."""
+    rt = as_col(review_time)
+    year, month, day = review_date_parts(rt, default_month)
+    digits = lambda text: text.rlike("^[0-9]+$")
+    number = lambda text: text.try_cast("decimal(38,0)")
+    day_limit = days_in_month(number(year), number(month))
+    return (
+        F.when((_token(rt, 2) == "") & ~year.rlike("^[0-9]{4}$"), F.lit("shifted_tokens"))
+        .when(day == "", F.lit("empty_day"))
+        .when(digits(month) & ~F.coalesce(number(month).between(1, 12), F.lit(False)), F.lit("month_out_of_range"))
+        .when(year.rlike("^[0-9]{4}$") & digits(month) & digits(day) & F.coalesce(number(day) > day_limit, F.lit(True)), F.lit("day_beyond_month_end"))
+        .otherwise(F.lit("other"))
+    )
+
+
 def utc_date_of_seconds(seconds: Column | str) -> Column:
     """UTC calendar date of Unix seconds, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(as_col(seconds) / F.lit(86400)).cast("int"))

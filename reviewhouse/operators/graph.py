@@ -148,4 +148,6 @@ def pagerank(
         dangling = stats["dangling"] or 0.0
         if stats["change"] is not None and stats["change"] < tolerance:
             break
+    else:
+        raise RuntimeError("PageRank did not converge")
     return ranks.select("id", "rank")

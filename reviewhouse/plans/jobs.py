@@ -395,8 +395,43 @@ def sql_over_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the newest review drop against the explicit review schema."""
-    return json_lines.parse_review_lines(read_review_lines(spark, data_dir))
+    """Parse the newest review drop against the explicit review schema; write the other lines to a quarantine."""
+    lines = read_review_lines(spark, data_dir)
+    json_lines.review_line_rejects(lines).select("line_id", "line").write.parquet(scratch_dir(spark, "review_quarantine"))
+    return json_lines.parse_review_lines(lines)
+
+
+def review_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the newest review drop that are not one strict JSON object."""
+    return json_lines.review_line_rejects(read_review_lines(spark, data_dir)).select("line_id", "line")
+
+
+# Child table, parent table, and the columns that should agree.
+REFERENCES = (
+    ("fct_reviews", "product_id", "dim_products", "product_id"),
+    ("fct_reviews", "reviewer_id", "dim_reviewers", "reviewer_id"),
+    ("dim_products", "bucket_id", "dim_pricebucket", "bucket_id"),
+    ("dim_products", "category", "dim_categories", "category"),
+)
+
+# Keys are counted on both sides before they meet, so a hot key is one row.
+REFERENCE_CHECK = """
+SELECT '{child}' AS child_table, '{parent}' AS parent_table,
+       coalesce(sum(c.n), 0) AS child_rows,
+       coalesce(sum(c.n) FILTER (WHERE c.k IS NULL), 0) AS null_keys,
+       coalesce(sum(c.n) FILTER (WHERE c.k IS NOT NULL AND p.n IS NULL), 0) AS dangling_rows,
+       coalesce(sum(c.n) FILTER (WHERE p.n > 1), 0) AS multiplied_rows
+FROM (SELECT {child_key} AS k, count(*) AS n FROM {{{child}}} GROUP BY 1) c
+LEFT JOIN (SELECT {parent_key} AS k, count(*) AS n FROM {{{parent}}} GROUP BY 1) p ON c.k = p.k
+"""
+
+
+def warehouse_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the references between the stored tables with SQL over the warehouse."""
+    warehouse = _fresh_warehouse(spark)
+    refresh_star_schema(read_meta_lines(spark, data_dir), read_reviews(spark, data_dir), warehouse)
+    checks = [REFERENCE_CHECK.format(child=c, child_key=ck, parent=p, parent_key=pk) for c, ck, p, pk in REFERENCES]
+    return warehouse.sql(" UNION ALL ".join(checks))
 
 
 def review_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ returns a lazy DataFrame (fitting the price splits runs one small job).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewhouse.operators import buckets, cleaning, reports
@@ -230,3 +230,11 @@ def co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("records"))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's distinct prices in the order in which they first occur."""
+    records = json_scan_schema(spark, data_dir).where(F.col("asin").isNotNull() & F.col("price").isNotNull())
+    first = records.groupBy("asin", "price").agg(F.min("line_id").alias("first_line_id"))
+    order = Window.partitionBy("asin").orderBy("first_line_id", "price")
+    return first.select("asin", F.row_number().over(order).alias("position"), "price", "first_line_id")

@@ -409,9 +409,8 @@ def review_burst_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_review_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC arrival month: kept reviews and those arriving over 30 days after their date."""
     rows = facts(spark, data_dir, extra=("ingest_ts",))
-    arrival = F.unix_seconds("ingest_ts")
-    review_midnight = F.unix_date("review_date").cast("long") * 86400
-    late = (arrival - review_midnight) > 30 * 86400
+    day = 86_400_000_000  # microseconds
+    late = F.unix_micros("ingest_ts") - F.unix_date("review_date").cast("long") * day > 30 * day
     return (
         rows.select(utc_month_start_of_timestamp("ingest_ts").alias("month_start"), late.alias("late"))
         .groupBy("month_start")
@@ -471,3 +470,12 @@ def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
     texts = read_reviews(spark, data_dir).select(F.col("reviewText").alias("text"))
     return near_duplicate_pairs(texts)
+
+
+def review_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with impossible dates, counted by what is wrong with the date."""
+    return (
+        rv.review_date_rejects(read_reviews(spark, data_dir))
+        .groupBy(date_defect("reviewTime").alias("reason"))
+        .agg(F.count(F.lit(1)).alias("review_count"))
+    )

@@ -42,13 +42,15 @@ def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate data.
 
-    The cluster's ``spark.checkpoint.dir`` when set, else the session's
-    warehouse folder -- both are cluster-wide settings, never a machine-local
-    temporary folder.
+    The cluster's ``spark.checkpoint.dir``. A local session may leave it unset
+    and gets a folder beside its warehouse; on a cluster that folder could lie
+    on one machine, so the setting is required there.
     """
     found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if found:
         return found.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_reviewhouse"
 
 

@@ -15,15 +15,12 @@ from pyspark.sql import types as T
 
 from reviewhouse import schemas
 
-CORRUPT = "_corrupt_record"
-
 # Lenient rules of the product dump: single-quoted strings, and a backslash
 # before any character yields that character.
 LENIENT_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "true",
     "allowBackslashEscapingAnyCharacter": "true",
-    "columnNameOfCorruptRecord": CORRUPT,
 }
 
 # Strict JSON: double quotes only, standard escapes, no NaN literals.
@@ -31,57 +28,52 @@ STRICT_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": CORRUPT,
 }
 
+# Numbers as JSON writes them; a cast alone would also take "5d".
+NUMBER = r"^\s*-?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+NOT_FINITE = ("NaN", "Infinity", "-Infinity")
 
-def _with_text_fields(schema: T.StructType, text_fields: tuple[str, ...]) -> T.StructType:
-    """Copy of ``schema`` with some fields read as raw text, plus the corrupt-record column.
-
-    A value of the wrong JSON type would otherwise abort the rest of the record;
-    read as text it is converted afterwards and becomes NULL on its own.
-    """
-    fields = [
-        T.StructField(f.name, T.StringType()) if f.name in text_fields else f
-        for f in schema.fields
-    ]
-    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
-
-
-_PRODUCT_PARSE_SCHEMA = _with_text_fields(schemas.PRODUCT_RECORD, ("price",))
-_REVIEW_PARSE_SCHEMA = _with_text_fields(schemas.REVIEW_RECORD, ("overall",))
 
+def _parse(lines: DataFrame, line_col: str, schema: T.StructType, options: dict) -> DataFrame:
+    """Add ``_record``: the fields of the line's one JSON object as text, NULL when it is not one.
 
-def _parsed_ok(record: Column) -> Column:
-    return record.isNotNull() & record[CORRUPT].isNull()
+    The line is read as the only element of an array, because the parser ignores what follows a
+    root value. All fields are read as text, because a value of another type would end the record.
+    The one-row generator keeps the parse from being repeated where the record is used.
+    """
+    as_text = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
+    parsed = F.from_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")), as_text, options)
+    rows = lines.select("*", F.explode(F.array(parsed)).alias("_records"))
+    one = F.coalesce(F.size("_records") == 1, F.lit(False))
+    return rows.withColumn("_record", F.when(one, F.get("_records", F.lit(0)))).drop("_records")
 
 
-def _record_fields(record: Column, schema: T.StructType, numeric_text: dict[str, str]) -> list[Column]:
-    out = []
-    for f in schema.fields:
-        value = record[f.name]
-        if f.name in numeric_text:
-            value = value.try_cast(numeric_text[f.name])
-        out.append(value.alias(f.name))
-    return out
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A field's text as its type; NULL when it does not fit."""
+    if isinstance(kind, T.StringType):
+        return value
+    if isinstance(kind, T.DoubleType):
+        value = F.btrim(value, F.lit('"'))  # the parser puts a bare NaN in quotes
+        return F.when(value.rlike(NUMBER) | value.isin(*NOT_FINITE), value.try_cast(kind))
+    if isinstance(kind, T.LongType):
+        return F.when(value.rlike(r"^\s*-?\d+\s*$"), value.try_cast(kind))
+    return F.from_json(value, kind)
 
 
-def _parse(lines: DataFrame, line_col: str, schema: T.StructType, options: dict) -> DataFrame:
-    return lines.withColumn("_record", F.from_json(F.col(line_col), schema, options))
+def _record_fields(schema: T.StructType) -> list[Column]:
+    return [_typed(F.col("_record")[f.name], f.dataType).alias(f.name) for f in schema.fields]
 
 
 def parse_product_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Product records of the lines that parse under the lenient rules.
 
-    One row per parseable line with the ``keep`` columns and the nine product
-    fields. A value that does not fit its type (a text price) is NULL and the
-    row is kept. No dedup and no other filter.
+    One row per line that is one JSON object, with the ``keep`` columns and the nine product
+    fields. A value that does not fit its type (a text price, a category list
+    without paths) is NULL and the row is kept. No dedup and no other filter.
     """
-    parsed = _parse(lines, line_col, _PRODUCT_PARSE_SCHEMA, LENIENT_OPTIONS)
-    record = F.col("_record")
-    return parsed.where(_parsed_ok(record)).select(
-        *keep, *_record_fields(record, schemas.PRODUCT_RECORD, {"price": "double"})
-    )
+    parsed = _parse(lines, line_col, schemas.PRODUCT_RECORD, LENIENT_OPTIONS)
+    return parsed.where(F.col("_record").isNotNull()).select(*keep, *_record_fields(schemas.PRODUCT_RECORD))
 
 
 # Reasons given for quarantined product lines.
@@ -96,10 +88,9 @@ def product_line_rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
     rules, ``no_key`` when it parses but ``asin`` is NULL or absent. The other
     columns of the line are passed through unchanged.
     """
-    parsed = _parse(lines, line_col, _PRODUCT_PARSE_SCHEMA, LENIENT_OPTIONS)
-    record = F.col("_record")
-    reason = F.when(~_parsed_ok(record), F.lit(UNPARSEABLE)).when(
-        record["asin"].isNull(), F.lit(NO_KEY)
+    parsed = _parse(lines, line_col, schemas.PRODUCT_RECORD, LENIENT_OPTIONS)
+    reason = F.when(F.col("_record").isNull(), F.lit(UNPARSEABLE)).when(
+        F.col("_record")["asin"].isNull(), F.lit(NO_KEY)
     )
     return (
         parsed.withColumn("reason", reason)
@@ -112,19 +103,17 @@ def parse_review_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str
     """Review records of the lines that are one strict JSON object.
 
     Fields are taken by name; absent fields are NULL and unknown ones ignored.
-    ``overall`` given as numeric text becomes its number, other text NULL.
+    Numeric text becomes its number; any other value that does not fit its
+    field's type is NULL and the row is kept.
     """
-    parsed = _parse(lines, line_col, _REVIEW_PARSE_SCHEMA, STRICT_OPTIONS)
-    record = F.col("_record")
-    return parsed.where(_parsed_ok(record)).select(
-        *keep, *_record_fields(record, schemas.REVIEW_RECORD, {"overall": "double"})
-    )
+    parsed = _parse(lines, line_col, schemas.REVIEW_RECORD, STRICT_OPTIONS)
+    return parsed.where(F.col("_record").isNotNull()).select(*keep, *_record_fields(schemas.REVIEW_RECORD))
 
 
 def review_line_rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The lines of a review drop that are not one strict JSON object, unchanged."""
-    parsed = _parse(lines, line_col, _REVIEW_PARSE_SCHEMA, STRICT_OPTIONS)
-    return parsed.where(~_parsed_ok(F.col("_record"))).drop("_record")
+    parsed = _parse(lines, line_col, schemas.REVIEW_RECORD, STRICT_OPTIONS)
+    return parsed.where(F.col("_record").isNull()).drop("_record")
 
 
 def read_json_inferred(lines: DataFrame, line_col: str = "line", lenient: bool = False) -> DataFrame:

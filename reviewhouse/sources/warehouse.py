@@ -9,6 +9,7 @@ by position. Readers get column pruning and filter pushdown from Parquet.
 from __future__ import annotations
 
 from functools import reduce
+from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +39,11 @@ class Warehouse:
             schema = WAREHOUSE_TABLES[name]
             extra = [c for c in partition_by if c not in schema.fieldNames()]
             df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *extra)
-        writer = df.write.mode("overwrite")
+        if partition_by:
+            # Rows of a partition meet in few tasks (a large one is split), so it gets few files.
+            df = df.hint("rebalance", *partition_by)
+        # Always the whole table, also in sessions that overwrite partitions one by one.
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -46,6 +51,11 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def sql(self, text: str) -> DataFrame:
+        """Run a SQL query in which ``{table}`` stands for the stored table of that name."""
+        names = {name for _, name, _, _ in Formatter().parse(text) if name}
+        return self.spark.sql(text, **{name: self.table(name) for name in names})
+
     def row_counts(self, names: tuple[str, ...]) -> DataFrame:
         """One row per table: its name and stored row count (one job for all)."""
         counts = [

@@ -15,21 +15,15 @@ with the next unread drop. Output is exactly-once in one of two ways:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewhouse import schemas
 from reviewhouse.operators import keys
 from reviewhouse.operators import reviews as rv
 from reviewhouse.sources import json_lines
-from reviewhouse.streaming.sources import REVIEW_ROW
 
 BATCH = "batch_id"
 
@@ -141,15 +135,15 @@ def latest_running_values(spark: SparkSession, out_path: str, key: tuple[str, ..
 # ------------------------------------------------- event-time daily counts
 
 
-def _watermarks(batch: DataFrame, earlier_max, delay_days: int) -> DataFrame:
-    """Per drop of the batch: the watermark in force, from the largest review
-    date of all earlier drops (earlier batches and earlier drops of this one)."""
-    drops = batch.groupBy("ingest_ts").agg(F.max("review_date").alias("_drop_max"))
+def _watermarks(marks: DataFrame, delay_days: int) -> DataFrame:
+    """Per drop: the watermark in force, from the largest review date of all earlier drops.
+
+    ``marks`` has a row for each drop and batch. A drop is one row here, and a
+    few arrive a day, so the window over all of them stays small.
+    """
+    drops = marks.groupBy("ingest_ts").agg(F.max("max_date").alias("_drop_max"))
     before = Window.orderBy("ingest_ts").rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.max("_drop_max").over(before)
-    if earlier_max is not None:
-        prior = F.greatest(prior, F.lit(earlier_max))
-    return drops.select("ingest_ts", F.date_sub(prior, delay_days).alias("_watermark"))
+    return drops.select("ingest_ts", F.date_sub(F.max("_drop_max").over(before), delay_days).alias("_watermark"))
 
 
 def windowed_daily_counts(
@@ -160,22 +154,19 @@ def windowed_daily_counts(
     The watermark for a drop is the largest review date of all earlier drops
     minus the delay; rows dated before it are late and go to ``late/``
     instead of being counted. Each batch writes its per-day partial counts to
-    ``daily/``, its late rows to ``late/`` and its largest review date to
-    ``marks/`` -- the only state carried between batches, read back from
-    committed batches when the next one starts.
+    ``daily/``, its late rows to ``late/`` and the largest review date of each
+    drop to ``marks/`` -- the only state carried between batches. A drop whose
+    files fall into several batches is judged by earlier drops alone in each.
     """
     facts = rv.fct_reviews(drops, extra=("ingest_ts",))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier_max = None
-        try:
-            marks = spark.read.parquet(f"{out_root}/marks").where(F.col(BATCH) < batch_id)
-            earlier_max = marks.agg(F.max("max_date")).first()[0]
-        except AnalysisException:  # no batch has committed yet
-            earlier_max = None
-        marks_now = _watermarks(batch, earlier_max, delay_days)
-        rows = batch.join(F.broadcast(marks_now), "ingest_ts")
+        batch.persist()
+        own = batch.groupBy("ingest_ts").agg(F.max("review_date").alias("max_date"))
+        write_batch(own, f"{out_root}/marks", batch_id)
+        marks = spark.read.parquet(f"{out_root}/marks").where(F.col(BATCH) <= batch_id)
+        rows = batch.join(_watermarks(marks, delay_days), "ingest_ts")
         is_late = F.coalesce(F.col("review_date") < F.col("_watermark"), F.lit(False))
         rows = rows.withColumn("_late", is_late)
         daily = rows.where(~F.col("_late")).groupBy("review_date").agg(
@@ -185,7 +176,7 @@ def windowed_daily_counts(
         )
         write_batch(daily, f"{out_root}/daily", batch_id)
         write_batch(rows.where(F.col("_late")).drop("_late", "_watermark"), f"{out_root}/late", batch_id)
-        write_batch(batch.agg(F.max("review_date").alias("max_date")), f"{out_root}/marks", batch_id)
+        batch.unpersist()
 
     writer = facts.writeStream.foreachBatch(process)
     return _start(writer, checkpoint, trigger_once)
@@ -221,31 +212,22 @@ def review_digest(columns: tuple[str, ...] = REVIEW_FIELDS) -> Column:
 def dedupe_reviews(drops: DataFrame, out_path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Pass each distinct review once, from its earliest arrival.
 
-    Rows are keyed by their digest; the state store remembers which digests
-    have passed (a flag per key, not the review itself). Within a batch that
-    holds several drops, the earliest arrival of a review is the one passed.
+    Each batch is reduced to the first arrival of every digest; digests that an
+    earlier batch passed are left out. ``passed_reviews`` reads the result.
     """
 
-    def first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Defined here so it ships to the Python workers with the job.
-        seen = state.exists
-        best = None
-        for pdf in batches:
-            if seen or pdf.empty:
-                continue
-            row = pdf.loc[[pdf["ingest_ts"].idxmin()]]
-            if best is None or row["ingest_ts"].iloc[0] < best["ingest_ts"].iloc[0]:
-                best = row
-        if not seen and best is not None:
-            state.update((True,))
-            yield best.drop(columns=["review_key"])
-
-    keyed = drops.withColumn("review_key", review_digest())
-    out = keyed.groupBy("review_key").applyInPandasWithState(
-        first_arrival,
-        outputStructType=REVIEW_ROW,
-        stateStructType=T.StructType([T.StructField("seen", T.BooleanType())]),
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return _append_files(out, out_path, checkpoint, trigger_once)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        row = F.struct(*REVIEW_FIELDS, "ingest_ts")
+        first = batch.groupBy(review_digest().alias("review_key")).agg(F.min_by(row, "ingest_ts").alias("review"))
+        try:
+            passed = batch.sparkSession.read.parquet(out_path).where(F.col(BATCH) < batch_id)
+            first = first.join(passed.select("review_key"), "review_key", "left_anti")
+        except AnalysisException:  # no batch has committed yet
+            pass
+        write_batch(first.select("review_key", "review.*"), out_path, batch_id)
+
+    return _start(drops.writeStream.foreachBatch(process), checkpoint, trigger_once)
+
+
+def passed_reviews(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.parquet(out_path).drop(BATCH, "review_key")

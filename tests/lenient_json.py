@@ -2,8 +2,8 @@
 
 Accepts single- or double-quoted strings, a backslash before any character
 (yielding that character, standard escapes decoded), numbers, NaN/Infinity,
-true/false/null, and ignores anything after the root value. Raises
-``ValueError`` on anything else.
+true/false/null. Raises ``ValueError`` on anything else, text after the root
+value included.
 """
 
 from __future__ import annotations
@@ -129,4 +129,9 @@ class _Reader:
 
 def loads(text: str):
     """Root value of ``text`` as Python data; objects are lists of (key, value) pairs."""
-    return _Reader(text).value()
+    reader = _Reader(text)
+    value = reader.value()
+    reader.ws()
+    if reader.i < len(text):
+        raise ValueError("text after the root value")
+    return value
