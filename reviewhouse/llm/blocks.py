@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from reviewhouse.llm.words import pieces
 
-BLOCK_BYTES = 24 << 20  # of documents in a block
+BLOCK_BYTES = 16 << 20  # of documents in a block
 
 
 def packed(docs: DataFrame) -> DataFrame:
