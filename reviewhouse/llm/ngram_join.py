@@ -23,10 +23,12 @@ from reviewhouse.llm.frames import id_key, read_table, stored
 from reviewhouse.llm.words import mixed, pieces, runs, shingle_hashes, words_of
 from reviewhouse.operators.graph import connected_components
 
-DIMENSIONS = 32
+DIMENSIONS = 128  # unrelated sets of up to about 3,000 n-grams lie apart in so many dimensions
+EXACT_DIMENSIONS = 512  # where the sets themselves are at hand
+FULL = 255  # a larger count is kept as this and bounds nothing
 LEAF = 32  # points in a box
 RUN_LIMIT = 1 << 20  # points searched at once; more that share a part are taken as one candidate group unsearched
-BLOCK = 4000  # sets compared in one task; a larger candidate group is compared block by block
+BLOCK = 3_000_000  # n-grams compared in one task; a larger candidate group is compared block by block
 
 
 class Sets:
@@ -47,10 +49,10 @@ class Sets:
         # One value a set: documents with equal sets share it.
         self.nodes = mixed(total[self.first[1:]] - total[self.first[:-1]] + self.sizes.astype(np.uint64)).view(np.int64)
 
-    def points(self) -> np.ndarray:
-        group = (self.hashes & np.uint64(DIMENSIONS - 1)).astype(np.int64)
-        counts = np.bincount(self.text * DIMENSIONS + group, minlength=len(self.sizes) * DIMENSIONS)
-        return counts.reshape(-1, DIMENSIONS)
+    def points(self, dimensions: int = DIMENSIONS) -> np.ndarray:
+        group = (self.hashes & np.uint64(dimensions - 1)).astype(np.int64)
+        counts = np.bincount(self.text * dimensions + group, minlength=len(self.sizes) * dimensions)
+        return counts.reshape(-1, dimensions).astype(np.int32)
 
     def of(self, i: int) -> np.ndarray:
         return self.hashes[self.first[i] : self.first[i + 1]]
@@ -97,13 +99,12 @@ def _parts(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(texts), np.concatenate(keys)
 
 
-def linked(points: np.ndarray, percent: int, overlaps: Callable[[int, np.ndarray], np.ndarray] | None = None) -> list[tuple[int, int]]:
+def linked(points: np.ndarray, sizes: np.ndarray, percent: int, overlaps: Callable[[int, np.ndarray], np.ndarray] | None = None) -> list[tuple[int, int]]:
     """Links that connect whatever similar pairs connect, searched in a tree of boxes.
 
     Without ``overlaps`` the bound alone decides. With it, pairs under the bound are checked exactly; pairs
     that are already connected are not looked at again, so a large group of near copies takes few checks.
     """
-    sizes = points.sum(1)
     order = np.lexsort((*points.T[:4], sizes))
     leaves = np.arange(0, len(points), LEAF)
     high = np.maximum.reduceat(points[order], leaves)
@@ -130,6 +131,10 @@ def linked(points: np.ndarray, percent: int, overlaps: Callable[[int, np.ndarray
     return links
 
 
+def _counts(points: np.ndarray) -> np.ndarray:
+    return np.where(points == FULL, 1 << 20, points.astype(np.int32))
+
+
 def _ends(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
 
@@ -138,7 +143,7 @@ def _features(docs: DataFrame, n: int) -> DataFrame:
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             sets = Sets(batch.column("text"), n)
-            raw = np.minimum(sets.points(), 2**31 - 1).astype(np.int32)
+            raw = np.minimum(sets.points(), FULL).astype(np.uint8)
             yield pa.record_batch([batch.column("id"), pa.array(sets.sizes), pa.array(sets.nodes), pa.array([x.tobytes() for x in raw], pa.binary())], ["id", "n_shingles", "node", "point"])
 
     return docs.mapInArrow(features, "id long, n_shingles long, node long, point binary")
@@ -175,20 +180,27 @@ def _candidates(docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> Data
         done: set[int] = set()  # near copies share many keys: search each group once
         for table in runs(batches, "key"):
             key, node = (table.column(c).to_numpy() for c in ("key", "node"))
-            points = np.frombuffer(b"".join(table.column("point").to_pylist()), np.int32).reshape(-1, DIMENSIONS)
+            points = np.frombuffer(b"".join(table.column("point").to_pylist()), np.uint8).reshape(-1, DIMENSIONS)
+            sizes = table.column("n_shingles").to_numpy()
             ends, found = _ends(key), []
-            group = np.add.reduceat(mixed(node.view(np.uint64)), ends[:-1]).tolist()
-            for start, end, value in zip(ends[:-1].tolist(), ends[1:].tolist(), group, strict=True):
-                if end - start < 2 or value in done:
+            # Most keys are shared by two nodes: all such pairs are bounded at once.
+            pair = ends[:-1][np.diff(ends) == 2]
+            bound = _counts(np.minimum(points[pair], points[pair + 1])).sum(1)
+            pair = pair[(100 + percent) * bound >= percent * (sizes[pair] + sizes[pair + 1])]
+            found += zip(node[pair].tolist(), node[pair + 1].tolist(), strict=True)
+            group = np.add.reduceat(mixed(node.view(np.uint64)), ends[:-1])
+            large = np.diff(ends) > 2
+            for start, end, value in zip(ends[:-1][large].tolist(), ends[1:][large].tolist(), group[large].tolist(), strict=True):
+                if value in done:
                     continue
                 done.add(value)
-                pairs = linked(points[start:end], percent) if end - start <= RUN_LIMIT else [(i, i + 1) for i in range(end - start - 1)]
+                pairs = linked(_counts(points[start:end]), sizes[start:end], percent) if end - start <= RUN_LIMIT else [(i, i + 1) for i in range(end - start - 1)]
                 found += [(int(node[start + i]), int(node[start + j])) for i, j in pairs]
             a, b = zip(*found, strict=True) if found else ((), ())
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     rows = docs.mapInArrow(keys, "key long, node long").repartition("key").sortWithinPartitions("key", "node")
-    rows = rows.mapInArrow(shared, "key long, node long").join(nodes.select("node", "point"), "node")
+    rows = rows.mapInArrow(shared, "key long, node long").join(nodes.select("node", "n_shingles", "point"), "node")
     rows = rows.repartition("key").sortWithinPartitions("key", "node")
     return rows.mapInArrow(search, "a long, b long").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -201,12 +213,14 @@ def _verified(members: DataFrame, n: int, percent: int) -> DataFrame:
             ends, found = _ends(table.column("key").to_numpy()), []
             for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
                 part = table.slice(start, end - start).combine_chunks()
-                sets = [s for batch in pieces(iter(part.to_batches()), "text") for s in [Sets(batch.column("text"), n)]]
-                nodes = np.concatenate([s.nodes for s in sets])
-                # A row whose text is another one under the same id is no member.
-                use = np.flatnonzero(nodes == part.column("node").to_numpy())
-                arrays = [s.of(i) for s in sets for i in range(len(s.sizes))]
-                arrays, nodes, points = [arrays[i] for i in use], nodes[use], np.concatenate([s.points() for s in sets])[use]
+                arrays, nodes, points = [], [], []
+                for batch in pieces(iter(part.to_batches()), "text"):
+                    sets = Sets(batch.column("text"), n)
+                    # A row whose text is another one under the same id is no member.
+                    use = np.flatnonzero(sets.nodes == batch.column("node").to_numpy())
+                    arrays += [sets.of(i).copy() for i in use]
+                    nodes += sets.nodes[use].tolist()
+                    points.append(sets.points(EXACT_DIMENSIONS)[use])
 
                 def overlaps(i: int, others: np.ndarray, arrays=arrays) -> np.ndarray:
                     lengths = [len(arrays[j]) for j in others]
@@ -215,7 +229,7 @@ def _verified(members: DataFrame, n: int, percent: int) -> DataFrame:
                     return np.add.reduceat(arrays[i][at] == values, np.cumsum([0, *lengths[:-1]]), dtype=np.int64)
 
                 if len(arrays) > 1:
-                    found += [(int(nodes[i]), int(nodes[j])) for i, j in linked(points, percent, overlaps)]
+                    found += [(nodes[i], nodes[j]) for i, j in linked(np.concatenate(points), np.array([len(x) for x in arrays]), percent, overlaps)]
             a, b = zip(*found, strict=True) if found else ((), ())
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
@@ -232,17 +246,18 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     docs = docs.select(id_key("doc_id").alias("id"), "text")
     features = stored(_features(docs, n), "ngram-sets")
-    nodes = stored(features.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.min("point").alias("point")), "ngram-nodes")
+    nodes = stored(features.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.min("n_shingles").alias("n_shingles"), F.min("point").alias("point")), "ngram-nodes")
     links = stored(_candidates(docs, nodes, n, percent), "candidate-links")
     members = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     groups = connected_components(members, links).select(F.col("id").alias("node"), "component", "component_size")
 
-    # A group of up to BLOCK sets is compared in one task. A larger one is cut into blocks, and each pair of
+    # A group of up to BLOCK n-grams is compared in one task. A larger one is cut into blocks, and each pair of
     # blocks is a task: rows are sent once for each block, never once for each pair of documents.
-    blocks = F.ceil(F.col("component_size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    members = groups.drop("component_size").join(nodes.select("node", "id", "n_shingles"), "node")
+    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     pair = lambda other: F.xxhash64("component", F.least(own, other), F.greatest(own, other))
-    keyed = groups.join(nodes.select("node", "id"), "node").select("id", "node", F.explode(F.transform(F.sequence(F.lit(0), blocks - 1), pair)).alias("key"))
+    keyed = members.join(blocks, "component").select("id", "node", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), pair)).alias("key"))
     exact = stored(_verified(docs.join(keyed, "id").select("key", "node", "text"), n, percent), "links")
     linked_nodes = connected_components(exact.select(F.explode(F.array("a", "b")).alias("id")).distinct(), exact)
 
