@@ -476,6 +476,6 @@ def review_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews with impossible dates, counted by what is wrong with the date."""
     return (
         rv.review_date_rejects(read_reviews(spark, data_dir))
-        .groupBy(date_defect("reviewTime").alias("reason"))
+        .groupBy(fn.date_defect("reviewTime").alias("reason"))
         .agg(F.count(F.lit(1)).alias("review_count"))
     )
