@@ -3,9 +3,11 @@
 A byte goes when a string of 50 bytes that covers it also starts in a document
 with a smaller id. Every 50-byte window chooses an anchor by its content alone
 (the 16 bytes in it with the smallest hash), so equal windows choose equal
-anchors wherever they stand. Only anchors that occur more than once are followed
-up: the windows around equal anchors meet in one task, a suffix array puts equal
-ones side by side, and the smallest document id among them keeps its bytes.
+anchors wherever they stand. A window has at least half of its other bytes on one
+side of its anchor; anchor and half are the key by which equal windows find each
+other. Only keys that occur more than once are followed up: their windows meet in
+one task, a suffix array puts equal ones side by side, and the smallest document
+id among them keeps its bytes.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from reviewhouse.llm.suffix_array import suffix_array
 
 WINDOW = 50
 ANCHOR = 16
-COMMON = 20_000  # an anchor with more occurrences is too common for one suffix array
+SIDE = (WINDOW - ANCHOR) // 2  # bytes beside the anchor that belong to the key
+COMMON = 20_000  # a key with more occurrences is too common for one suffix array
 
 LOW = np.uint64(0xFFFFFFFF)
 BYTES = words.mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
@@ -39,13 +42,13 @@ def _rolled(data: np.ndarray, length: int) -> np.ndarray:
 
 
 class Anchors:
-    """The anchors of some texts and, for each, the run of windows that chose it."""
+    """The keys of some texts and, for each, its run of windows: those that chose one anchor and share its longer side."""
 
     def __init__(self, texts: pa.Array) -> None:
         self.data, self.at = words.text_buffer(texts)
         self.sizes = np.diff(self.at)
         none = np.zeros(0, np.int64)
-        self.keys, self.first, self.last, self.text, self.place = none.view(np.uint64), none, none, none, none
+        self.keys, self.first, self.last, self.text = none.view(np.uint64), none, none, none
         if len(self.data) < WINDOW:
             return
         hashes = _rolled(self.data, ANCHOR)
@@ -60,9 +63,14 @@ class Anchors:
         starts = np.flatnonzero(np.arange(len(best)) + WINDOW <= self.at[text + 1])
         place = (best[starts] & LOW).astype(np.int64)
         new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (text[starts][1:] != text[starts][:-1])])[: len(place)])
-        self.first, self.text = starts[new], text[starts[new]]
-        self.last = starts[np.concatenate([new[1:] - 1, [len(starts) - 1]])[: len(new)]]
-        self.keys, self.place = hashes[place[new]], place[new]
+        first, text, place = starts[new], text[starts[new]], place[new]
+        last = starts[np.concatenate([new[1:] - 1, [len(starts) - 1]])[: len(new)]]
+        left, right = np.flatnonzero(first <= place - SIDE), np.flatnonzero(last > place - SIDE)
+        around = _rolled(self.data, ANCHOR + SIDE)
+        self.keys = np.concatenate([around[place[left] - SIDE], ~around[place[right]]])
+        self.first = np.concatenate([first[left], np.maximum(first, place - SIDE + 1)[right]])
+        self.last = np.concatenate([np.minimum(last, place - SIDE)[left], last[right]])
+        self.text = np.concatenate([text[left], text[right]])
 
 
 def _blocks(column: pa.ChunkedArray) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -82,7 +90,7 @@ def _text_keys(texts: pa.Array) -> np.ndarray:
 def _shared_keys(blocks: DataFrame) -> DataFrame:
     """``block``, ``key``, ``n`` and ``first`` for keys that occur more than once in the corpus.
 
-    Keys of whole texts (``whole``) carry the smallest id of their documents; those of anchors do not.
+    Keys of whole texts (``whole``) carry the smallest id of their documents; those of windows do not.
     """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,14 +122,14 @@ def _shared_keys(blocks: DataFrame) -> DataFrame:
     return blocks.mapInArrow(keys, schema).repartition("key").sortWithinPartitions("key").mapInArrow(several, schema)
 
 
-SPANS = pa.schema({"key": pa.int64(), "id": pa.int64(), "block": pa.int64(), "row": pa.int32(), "start": pa.int64(), "windows": pa.int32(), "anchor": pa.int32(), "content": pa.int64(), "bytes": pa.binary()})
-SPANS_SQL = "key long, id long, block long, row int, start long, windows int, anchor int, content long, bytes binary"
+SPANS = pa.schema({"key": pa.int64(), "id": pa.int64(), "block": pa.int64(), "row": pa.int32(), "start": pa.int64(), "windows": pa.int32(), "content": pa.int64(), "bytes": pa.binary()})
+SPANS_SQL = "key long, id long, block long, row int, start long, windows int, content long, bytes binary"
 
 
 def _occurrences(held: pa.Table, shared: pa.Table, common_from: int) -> pa.Table:
-    """The windows of a block's shared anchors, with their bytes.
+    """The windows of a block's shared keys, with their bytes.
 
-    Windows of common anchors are rows of their own, keyed by their hash and without bytes. Copies of a
+    Windows of common keys are rows of their own, keyed by their hash and without bytes. Copies of a
     whole text with a smaller id are left out.
     """
     whole = shared.column("whole").to_numpy()
@@ -141,19 +149,19 @@ def _occurrences(held: pa.Table, shared: pa.Table, common_from: int) -> pa.Table
         use &= ~common
         data, begin = anchors.data.tobytes(), anchors.at[anchors.text]
 
-        def table(keys, text, start, windows, anchor, content, strings, row=row, ids=ids):
-            return pa.table([pa.array(keys), pa.array(ids[text]), pa.array(np.full(len(text), block)), pa.array((row + text).astype(np.int32)), pa.array(start), pa.array(windows.astype(np.int32)), pa.array(anchor.astype(np.int32)), pa.array(content), strings], schema=SPANS)
+        def table(keys, text, start, windows, content, strings, row=row, ids=ids):
+            return pa.table([pa.array(keys), pa.array(ids[text]), pa.array(np.full(len(text), block)), pa.array((row + text).astype(np.int32)), pa.array(start), pa.array(windows.astype(np.int32)), pa.array(content), strings], schema=SPANS)
 
         first, last = anchors.first[use], anchors.last[use]
         strings = [data[a : b + WINDOW] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
         content = _content(anchors.data, first, last + WINDOW)
-        out.append(table(keys[use], anchors.text[use], first - begin[use], last - first + 1, anchors.place[use] - first, content, pa.array(strings, pa.binary())))
+        out.append(table(keys[use], anchors.text[use], first - begin[use], last - first + 1, content, pa.array(strings, pa.binary())))
         if common.any():
             windows = (anchors.last - anchors.first + 1)[common]
             text = np.repeat(anchors.text[common], windows)
             start = np.repeat(anchors.first[common] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
             hashes = _rolled(anchors.data, WINDOW)[start].view(np.int64)
-            out.append(table(hashes, text, start - anchors.at[text], np.ones(len(text)), np.zeros(len(text)), np.zeros(len(text), np.int64), pa.nulls(len(text), pa.binary())))
+            out.append(table(hashes, text, start - anchors.at[text], np.ones(len(text)), np.zeros(len(text), np.int64), pa.nulls(len(text), pa.binary())))
     return pa.concat_tables(out) if out else SPANS.empty_table()
 
 
@@ -191,26 +199,10 @@ def _first_documents(strings: list[bytes], ids: list[int]) -> list[list[int]]:
     return firsts
 
 
-def _alike_around(anchors: dict[bytes, int]) -> list[bytes]:
-    """Those of the strings (with the place of their anchor) that can share a window with another.
-
-    A window reaches at least half of its other bytes to the left or to the right of the anchor.
-    """
-    half = (WINDOW - ANCHOR) // 2
-    left: dict[bytes, list[bytes]] = {}
-    right: dict[bytes, list[bytes]] = {}
-    for s, at in anchors.items():
-        if at >= half:
-            left.setdefault(s[at - half : at], []).append(s)
-        if len(s) - at - ANCHOR >= half:
-            right.setdefault(s[at + ANCHOR : at + ANCHOR + half], []).append(s)
-    return list(dict.fromkeys(s for side in (left, right) for same in side.values() if len(same) > 1 for s in same))
-
-
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of windows sorted by key and id: the stretches of bytes that a smaller id has as well."""
     for table in words.runs(batches, "key"):
-        key, ids, row, block, start, windows, anchor, content = (table.column(c).to_numpy() for c in ("key", "id", "row", "block", "start", "windows", "anchor", "content"))
+        key, ids, row, block, start, windows, content = (table.column(c).to_numpy() for c in ("key", "id", "row", "block", "start", "windows", "content"))
         begins = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         length = np.diff(np.append(begins, len(key)))
         alike = np.minimum.reduceat(content, begins) == np.maximum.reduceat(content, begins)
@@ -224,12 +216,10 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = strings.slice(a, b - a).to_pylist()
             for s, i in zip(own, ids[a:b].tolist(), strict=True):
                 distinct.setdefault(s, i)  # ids ascend
-            alike_around = _alike_around(dict(zip(own, anchor[a:b].tolist(), strict=True)))
-            firsts = dict(zip(alike_around, _first_documents(alike_around, [distinct[s] for s in alike_around]), strict=True)) if len(alike_around) > 1 else {}
+            firsts = dict(zip(distinct, _first_documents(list(distinct), list(distinct.values())), strict=True))
             for k, s in enumerate(own, a):
                 end = -1
-                # A string without a fellow can still be a copy of one from an earlier document.
-                for i, first in enumerate(firsts.get(s) or [distinct[s]] * int(windows[k])):
+                for i, first in enumerate(firsts[s]):
                     if first < ids[k]:
                         if i > end:
                             more.append((block[k], row[k], start[k] + i, start[k] + i + WINDOW))
@@ -266,7 +256,7 @@ def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
 
     Takes ``doc_id`` and ``text``. A null text is empty. Rows with the same id never remove each other's
     bytes; rows without an id come last, as id 2**63 - 1. Matches are judged on the texts as they came in.
-    Windows of anchors that occur more than ``common`` times are matched one by one instead of in a suffix array.
+    Windows of keys that occur more than ``common`` times are matched one by one instead of in a suffix array.
     """
     blocks = stored(packed(docs.select(id_key("doc_id").alias("id"), "text")), "blocks")
     shared = stored(_shared_keys(blocks), "shared-keys")
