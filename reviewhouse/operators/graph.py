@@ -97,7 +97,7 @@ def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-5,
     max_iterations: int = 200,
 ) -> DataFrame:
     """PageRank by power iteration; ranks sum to 1.

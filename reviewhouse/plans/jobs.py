@@ -73,44 +73,40 @@ def run_product_job(meta_lines: DataFrame, warehouse: Warehouse, exact: bool = T
     The narrow product rows are persisted so the JSON is parsed once for both
     the split fit and the write. The number of keyed records is logged from
     an observation of the write itself, without another pass. The price
-    bucket and category dimensions are derived from the stored products and
-    checked for key violations before they are written. Returns the stored
-    product dimension.
+    bucket and category dimensions are checked for key violations before any
+    of the three tables is replaced. Returns the stored product dimension.
     """
     records = prod.keyed_products(json_lines.parse_product_lines(meta_lines))
     rows = prod.product_rows(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fit = buckets.exact_price_splits(rows) if exact else buckets.approx_price_splits(rows)
-        splits = buckets.fitted_splits(fit)
+        dim = rows.withColumn("bucket_id", buckets.bucket_of("price", buckets.fitted_splits(fit)))
+        dims = {
+            "dim_pricebucket": buckets.dim_pricebucket(dim),
+            # dim_products stores a missing category as NULL; the category
+            # dimension keeps it as the empty text.
+            "dim_categories": dim.select(F.coalesce("category", F.lit("")).alias("category")).distinct(),
+        }
+        _check_keys(dims)
         observed = Observation("keyed_products")
-        dim = rows.withColumn("bucket_id", buckets.bucket_of("price", splits)).observe(
-            observed, F.count(F.lit(1)).alias("rows")
-        )
-        warehouse.write("dim_products", dim)
+        warehouse.write("dim_products", dim.observe(observed, F.count(F.lit(1)).alias("rows")))
         log.info("keyed product records: %s", observed.get["rows"])
+        for name, df in dims.items():
+            warehouse.write(name, df)
     finally:
         rows.unpersist()
-    stored = warehouse.table("dim_products")
-    dims = {
-        "dim_pricebucket": buckets.dim_pricebucket(stored),
-        # dim_products stores a missing category as NULL; the category
-        # dimension keeps it as the empty text.
-        "dim_categories": stored.select(F.coalesce("category", F.lit("")).alias("category")).distinct(),
-    }
-    _check_keys(dims)
-    for name, df in dims.items():
-        warehouse.write(name, df)
-    return stored
+    return warehouse.table("dim_products")
 
 
 def refresh_star_schema(meta_lines: DataFrame, reviews: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Full refresh: both raw inputs to the five typed tables, replacing earlier contents.
 
-    Rows with impossible review dates go to the rejects table. Returns the
-    stored row count of each star-schema table.
+    Rows with impossible review dates go to the rejects table. The products
+    come first: their key check stops the refresh before any table changes.
+    Returns the stored row count of each star-schema table.
     """
-    run_review_job(reviews, warehouse)
     run_product_job(meta_lines, warehouse, exact=True)
+    run_review_job(reviews, warehouse)
     return warehouse.row_counts(STAR_TABLES)
 
 
@@ -181,41 +177,41 @@ def stage_and_load_facts(facts: DataFrame, staging_path: str, warehouse: Warehou
     return warehouse.table("fct_reviews")
 
 
-def merge_products(current: DataFrame | None, meta_lines: DataFrame) -> DataFrame:
-    """Upsert product records into a product table keyed by ``product_id``.
+def latest_products(rows: DataFrame) -> DataFrame:
+    """One row per product, from the record with the largest line id.
 
-    The record from the largest line id wins; merging lines already merged
-    changes nothing. The merge is a keyed aggregate, so repeated keys collapse
-    inside every task before the shuffle.
+    A keyed aggregate, so repeated keys collapse inside every task before the
+    shuffle.
     """
-    records = prod.keyed_products(json_lines.parse_product_lines(meta_lines))
-    incoming = prod.product_rows(records, keep=("line_id",)).withColumnRenamed("line_id", "source_line_id")
-    incoming = incoming.select("product_id", "category", "title", "price", "source_line_id")
-    both = incoming if current is None else current.unionByName(incoming)
-    return keys.latest_per_key(both, ("product_id",), ("source_line_id",))
+    return keys.latest_per_key(rows, ("product_id",), ("source_line_id",))
 
 
 def upsert_products(warehouse: Warehouse, meta_lines: DataFrame, name: str = "products", buckets_: int = 64) -> DataFrame:
-    """Merge new metadata lines into the stored product table in place.
+    """Merge new metadata lines into the stored product table in place; the latest line wins.
 
-    The table is partitioned by a hash bucket of the key; only the buckets the
-    new lines touch are recomputed and overwritten (dynamic partition
-    overwrite), so the table is never rebuilt as a whole.
+    The table is partitioned by a hash bucket of the key. Only the buckets that
+    the new lines touch are read and overwritten; choose ``buckets_`` for the
+    size of the table, so that a usual set of new lines touches few of them.
+    Merging lines already merged changes nothing.
     """
     spark = meta_lines.sparkSession
-    bucket = F.pmod(F.xxhash64("product_id"), F.lit(buckets_)).cast("int")
+    records = prod.keyed_products(json_lines.parse_product_lines(meta_lines))
+    incoming = prod.product_rows(records, keep=("line_id",)).select(
+        "product_id", "category", "title", "price", F.col("line_id").alias("source_line_id"),
+        F.pmod(F.xxhash64("product_id"), F.lit(buckets_)).cast("int").alias("key_bucket"),
+    )
+    incoming = cut_lineage(latest_products(incoming), "new-products")
     try:
         current = warehouse.table(name)
     except AnalysisException:  # the table does not exist yet
         current = None
-    merged = merge_products(None, meta_lines).withColumn("key_bucket", bucket)
+    merged = incoming
     if current is not None:
-        touched = merged.select("key_bucket").distinct()
-        old = current.join(F.broadcast(touched), "key_bucket", "left_semi").drop("key_bucket")
-        merged = merge_products(old, meta_lines).withColumn("key_bucket", bucket)
-    staged = cut_lineage(merged, "product-merge")
-    with_dynamic_overwrite(spark, lambda: staged.write.mode("overwrite").partitionBy("key_bucket").parquet(warehouse.path(name)))
-    return warehouse.table(name).drop("key_bucket")
+        touched = [r["key_bucket"] for r in incoming.select("key_bucket").distinct().collect()]
+        old = current.where(F.col("key_bucket").isin(touched)).select(*incoming.columns)
+        merged = cut_lineage(latest_products(old.unionByName(incoming)), "product-merge")
+    with_dynamic_overwrite(spark, lambda: merged.write.mode("overwrite").partitionBy("key_bucket").parquet(warehouse.path(name)))
+    return spark.read.schema(merged.schema).parquet(warehouse.path(name)).drop("key_bucket")
 
 
 def with_dynamic_overwrite(spark: SparkSession, write) -> None:
@@ -264,8 +260,10 @@ def upsert_review_drop(warehouse: Warehouse, drop: DataFrame, name: str = "facts
     new = rv.fct_reviews(drop, extra=("line_id",)).where(
         F.col("reviewer_id").isNotNull() & F.col("product_id").isNotNull()
     )
-    touched = new.select(month.alias("review_month")).distinct()
-    current = warehouse.table(name).join(F.broadcast(touched), "review_month", "left_semi")
+    new = cut_lineage(new, "new-reviews")
+    # Calendar months are few, and as plain values they prune the partitions that are read.
+    touched = [r["review_month"] for r in new.select(month.alias("review_month")).distinct().collect()]
+    current = warehouse.table(name).where(F.col("review_month").isin(touched))
     arrivals = current.select(
         *rv.FACT_COLUMNS, F.lit(0).alias("_batch"), F.col("_arrival")
     ).unionByName(new.select(*rv.FACT_COLUMNS, F.lit(1).alias("_batch"), F.col("line_id").alias("_arrival")))
@@ -444,8 +442,43 @@ def json_scan_infer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_product_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert all metadata lines into a product table keyed by asin; latest line wins."""
-    return upsert_products(_fresh_warehouse(spark), read_meta_lines(spark, data_dir))
+    """Load the earlier nine tenths of the metadata lines, then upsert the rest by product; the latest line wins."""
+    lines, warehouse = read_meta_lines(spark, data_dir), _fresh_warehouse(spark)
+    last = lines.agg(F.percentile_approx("line_id", 0.9)).first()[0]
+    upsert_products(warehouse, lines.where(F.col("line_id") <= F.lit(last)))
+    return upsert_products(warehouse, lines.where(F.col("line_id") > F.lit(last)))
+
+
+def review_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return one wide table: every review fact with its product's latest record.
+
+    A product with several records gives one row to the join, so no review is
+    repeated; reviews of unknown products stay, with NULLs.
+    """
+    from reviewhouse.plans import products as product_plans
+
+    records = product_plans.bucketed_products(product_plans.stored_rows(spark, data_dir, keep=("line_id",)))
+    latest = latest_products(records.withColumnRenamed("line_id", "source_line_id")).drop("source_line_id")
+    warehouse = _fresh_warehouse(spark)
+    facts = rv.fct_reviews(read_reviews(spark, data_dir))
+    warehouse.write("review_mart", facts.join(latest, "product_id", "left").select(*rv.FACT_COLUMNS, "category", "title", "price", "bucket_id"))
+    return warehouse.table("review_mart")
+
+
+def refresh_from_dumps(spark: SparkSession, meta_dump: str, review_dump: str, warehouse: Warehouse) -> DataFrame:
+    """Full refresh from two dumps of JSON lines, plain or compressed.
+
+    A gzip file can only be read by one task, so each dump is first split into
+    plain text files that later scans read in parallel. Returns the rows and
+    the distinct rows of each table.
+    """
+    meta, reviews = (shards.split_dump(spark, dump, scratch_dir(spark, "dump")) for dump in (meta_dump, review_dump))
+    refresh_star_schema(meta, json_lines.parse_review_lines(reviews), warehouse)
+    distinct = [
+        warehouse.table(name).distinct().agg(F.count(F.lit(1)).alias("distinct_rows")).withColumn("table_name", F.lit(name))
+        for name in STAR_TABLES
+    ]
+    return warehouse.row_counts(STAR_TABLES).join(reduce(DataFrame.unionByName, distinct), "table_name")
 
 
 def incremental_review_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reviewhouse.operators import buckets, cleaning, reports
 from reviewhouse.operators import products as prod
+from reviewhouse.session import cut_lineage
 from reviewhouse.sources import json_lines
 from reviewhouse.sources.tables import read_meta_lines
 
@@ -86,26 +87,28 @@ def price_quantile_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.approx_price_splits(keyed_records(spark, data_dir))
 
 
-def bucketed_products(records: DataFrame, exact: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Product dimension rows of keyed records with their price bucket.
+def stored_rows(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Product dimension rows before bucketing, stored so that several passes parse the lines once."""
+    return cut_lineage(_product_rows(spark, data_dir, keep), "product-rows")
 
-    The splits are fitted first (one small job, at most 29 values) and then
-    applied as a plain expression.
+
+def bucketed_products(rows: DataFrame) -> DataFrame:
+    """Product rows with their exact equal-frequency price bucket.
+
+    The splits are fitted first (at most 29 values) and then applied as a
+    plain expression.
     """
-    fit = buckets.exact_price_splits(records) if exact else buckets.approx_price_splits(records)
-    splits = buckets.fitted_splits(fit)
-    return prod.product_rows(records, keep).withColumn("bucket_id", buckets.bucket_of("price", splits))
+    splits = buckets.fitted_splits(buckets.exact_price_splits(rows))
+    return rows.withColumn("bucket_id", buckets.bucket_of("price", splits))
 
 
 def assign_price_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = keyed_records(spark, data_dir)
-    fitted = buckets.fitted_splits(buckets.exact_price_splits(records))
-    return records.select("line_id", "asin", "price", buckets.bucket_of("price", fitted).alias("bucket_id"))
+    return bucketed_products(cut_lineage(keyed_records(spark, data_dir).select("line_id", "asin", "price"), "prices"))
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product dimension with exact equal-frequency price buckets."""
-    return bucketed_products(keyed_records(spark, data_dir), exact=True)
+    return bucketed_products(stored_rows(spark, data_dir))
 
 
 def dim_pricebucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +119,9 @@ def dim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return prod.dim_categories(keyed_records(spark, data_dir))
 
 
-def _product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _product_rows(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Product dimension rows without the bucket, for queries that do not need it."""
-    return prod.product_rows(keyed_records(spark, data_dir))
+    return prod.product_rows(keyed_records(spark, data_dir), keep)
 
 
 def known_category_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -348,6 +348,25 @@ def rating_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("review_count") / F.sum("review_count").over(per_year))
 
 
+def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first review, the share of its reviewers active in each later month."""
+    # A reviewer's distinct months are bounded by the calendar, however many reviews they wrote.
+    reviewers = (
+        facts(spark, data_dir)
+        .where(F.col("reviewer_id").isNotNull())
+        .groupBy("reviewer_id")
+        .agg(F.collect_set(F.trunc("review_date", "month")).alias("months"))
+    )
+    active = (
+        reviewers.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("reviewers"))
+    )
+    # Every reviewer of a cohort is active in its first month.
+    size = F.max("reviewers").over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).withColumn("retention", F.col("reviewers") / F.col("cohort_size"))
+
+
 def top_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         facts(spark, data_dir)

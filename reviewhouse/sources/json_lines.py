@@ -9,11 +9,12 @@ Lines that do not parse are kept apart instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewhouse import schemas
+from reviewhouse.session import scratch_dir
 
 # Lenient rules of the product dump: single-quoted strings, and a backslash
 # before any character yields that character.
@@ -117,18 +118,27 @@ def review_line_rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def read_json_inferred(lines: DataFrame, line_col: str = "line", lenient: bool = False) -> DataFrame:
-    """Read JSON texts with a schema inferred from all of them.
+    """Read JSON texts of a table with a schema inferred from all of them.
 
-    Inference is a full pass over the texts, as for JSON files; the parse is a
-    second pass. ``lenient`` accepts single quotes and any backslash escape.
-    Corrupt texts appear in ``_corrupt_record``.
+    They are written as text files first, one text a line, and read by ``read_json_files``.
     """
-    spark = lines.sparkSession
-    texts = lines.select(line_col).rdd.map(lambda row: row[0])
-    reader = spark.read
+    path = scratch_dir(lines.sparkSession, "json-lines")
+    # A line break between JSON tokens is white space, as is the carriage return that replaces it.
+    lines.select(F.translate(line_col, "\n", "\r").alias("line")).write.text(path)
+    return read_json_files(lines.sparkSession, path, lenient)
+
+
+def read_json_files(spark: SparkSession, path: str, lenient: bool = False) -> DataFrame:
+    """Read files of JSON lines, plain or gzip, with a schema inferred from all lines.
+
+    Inference is a full pass over the files; the parse is a second pass.
+    ``lenient`` accepts single quotes and any backslash escape. Corrupt lines
+    appear in ``_corrupt_record``.
+    """
+    reader = spark.read.option("lineSep", "\n")
     if lenient:
         reader = reader.options(allowSingleQuotes="true", allowBackslashEscapingAnyCharacter="true")
-    return reader.json(texts)
+    return reader.json(path)
 
 
 def _json_kind(variant_type: Column) -> Column:

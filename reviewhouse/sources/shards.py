@@ -6,10 +6,11 @@ lines let every later scan split the input across the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewhouse.operators.ranking import running_total
+from reviewhouse.sources.tables import read_line_files
 
 LINES_PER_SHARD = 300_000
 
@@ -43,6 +44,12 @@ def write_text_shards(sharded: DataFrame, path: str, line_col: str = "line", lin
     )
 
 
+def split_dump(spark: SparkSession, dump: str, path: str, lines_per_shard: int = LINES_PER_SHARD) -> DataFrame:
+    """Split text files (``dump`` may be a glob, gzip or plain) into plain ones under ``path`` and read those."""
+    spark.read.text(dump).write.option("maxRecordsPerFile", lines_per_shard).text(path)
+    return read_line_files(spark, path)
+
+
 def shard_summary(sharded: DataFrame, order_col: str = "line_id") -> DataFrame:
     """Per shard: its number, first and last line id, and line count."""
     return (
