@@ -134,6 +134,35 @@ def test_repeated_lines_go(spark, nothing):
     assert line_chunks.remove_repeated_chunks(nothing).count() == 0
 
 
+def test_short_repeated_passages_go(spark):
+    # Passages of 1 to 5 lines, the shorter lines of three words, each between other neighbours in the later document.
+    passages = {n: [prose(12 if n == 1 else 3 + 9 * (k % 2), 100 * n + k) for k in range(n)] for n in range(1, 6)}
+    own = lambda doc, n: prose(9, 7000 + 10 * doc + n)
+    rows = [(doc, "\n".join(line for n, lines in passages.items() for line in (own(doc, n), *lines))) for doc in (1, 2)]
+    rows += [(3, f"\n{passages[1][0]}\n\n"), (4, "}\n}\nend"), (5, "}\n}\nend"), (None, "\n".join(passages[2])), (None, "a\n" + passages[1][0])]
+    found = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(((r.doc_id or 9, r.text, r.n_removed_lines) for r in line_chunks.remove_repeated_chunks(found).collect()))
+    assert found == [(1, rows[0][1], 0), (2, "\n".join(own(2, n) for n in passages), 15), (3, "", 4), (4, "}\n}\nend", 0), (5, "}\n}\nend", 0), (9, "", 2), (9, "a", 1)]
+
+
+def test_repeated_lines_match_all_runs(spark):
+    rng = random.Random(3)
+    lines = ["", "a", "b c", "d e f", "g h i j k", prose(9, 1), prose(20, 2)]
+    texts = [[rng.choice(lines) for _ in range(rng.randint(1, 12))] for _ in range(60)]
+    seen, expected = {}, {}
+    full = [[line for line in text if line] for text in texts]
+    runs = [(doc, i, j) for doc, text in enumerate(full) for i in range(len(text)) for j in range(i + 1, len(text) + 1) if len(words(" ".join(text[i:j]))) >= 8]
+    for doc, i, j in runs:
+        seen.setdefault(tuple(full[doc][i:j]), (doc, i))
+    for doc, i, j in runs:
+        if seen[tuple(full[doc][i:j])] != (doc, i):
+            expected.setdefault(doc, set()).update(range(i, j))
+    rows = [(doc, "\n".join(text)) for doc, text in enumerate(texts)]
+    for r in line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        left = [line for k, line in enumerate(full[r.doc_id]) if k not in expected.get(r.doc_id, ())]
+        assert [line for line in r.text.split("\n") if line] == left
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = prose(200, 5)
     rows = [(k, f"http://a.example/{k}", (page if k % 3 == 0 else prose(50 + k, k)).encode()) for k in range(40)] + [(50, None, b""), (51, "x y\n", b"small"), (52, "", b"small"), (None, "u", page.encode())]
