@@ -1,14 +1,14 @@
 """Log-probabilities of texts under a word model learned from the corpus.
 
 The model is a weighted automaton. Its root holds an arc for every word of the
-training texts; every frequent word (and the start of a text) is a state with
-arcs for the words that follow it, smoothed by absolute discounting, and a
-failure arc to the root that carries the discounted weight. A text is scored in
-one pass from left to right: take the arc of the next word, or fail to the root
-and take it there.
+training texts; every history of one or two words seen there (and the start of a
+text) is a state with arcs for all words that followed it, smoothed by absolute
+discounting, and a failure arc to the next shorter history that carries the
+discounted weight. A text is scored from left to right: take the arc of the next
+word, or fail to shorter histories until one has it.
 
 The model grows with the corpus, so no task holds it whole. Documents are packed
-into blocks; a block gets the arcs that its own words can take.
+into blocks; a block gets the arcs and failure weights that its own words can reach.
 """
 
 from __future__ import annotations
@@ -24,12 +24,11 @@ from reviewhouse.llm.blocks import packed
 from reviewhouse.llm.frames import read_table, stored
 from reviewhouse.llm.words import Words, mixed, pieces, words_of
 
-STATES = 2000  # a word is a state if it makes up at least 1/STATES of the tokens, so there are no more
+ORDER = 3  # words in the longest n-grams, the one that is read included
 DISCOUNT = 0.75
-LEAST_ARC = 2  # times a word must follow a state to get an arc there
 
-END = mixed(np.array([2], np.uint64))[0]
-ROOT, START = -1, 0  # the numbers of two states
+END, START = mixed(np.array([2, 3], np.uint64))
+ROOT = np.uint64(0)  # the history of single words
 
 FOLDS, HELD_OUT_FOLD = 7, 2
 
@@ -39,6 +38,11 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % FOLDS == HELD_OUT_FOLD
 
 
+def signed(key: np.uint64) -> int:
+    """A key as Spark's columns hold it."""
+    return int(key.view(np.int64))
+
+
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The words of each text and one end after them; where each text begins."""
     return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
@@ -50,86 +54,76 @@ def _texts(block: bytes) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarra
         yield batch, *_tokens(words_of(batch.column("text")))
 
 
-def _states_before(tokens: np.ndarray, first: np.ndarray, states: np.ndarray) -> np.ndarray:
-    """The state in which each token is read. ``states``: sorted words; the one at i is state i + 1."""
-    before = np.full(len(tokens), ROOT, np.int64)
-    if len(states):
-        at = np.minimum(np.searchsorted(states, tokens[:-1]), len(states) - 1)
-        before[1:] = np.where(states[at] == tokens[:-1], at + 1, ROOT)
-    before[first[:-1]] = START
-    return before
+def _ngrams(tokens: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from 2: the history in which each token is read, the n-gram with it, and whether the text has it."""
+    begins = np.zeros(len(tokens), bool)
+    begins[first[:-1]] = True
+    history, has = np.where(begins, START, np.roll(tokens, 1)), np.ones(len(tokens), bool)
+    for _ in range(2, ORDER + 1):
+        ngram = mixed(mixed(history + END) + tokens)
+        yield history, ngram, has
+        history, has = np.roll(ngram, 1), np.roll(has, 1) & ~begins
 
 
-def _counts(blocks: DataFrame, states: np.ndarray | None) -> DataFrame:
-    """How often each word of a block occurs in its training texts, at the root or after each state.
+def _counts(blocks: DataFrame) -> DataFrame:
+    """How often each n-gram of a block occurs in its training texts.
 
-    Words of other texts are listed with 0, as the block needs their arcs as well.
+    Those of other texts are listed with 0, as the block needs their arcs as well.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, docs in (row for b in batches for row in zip(b.column(0), b.column(1), strict=True)):
-            seen = []
+            seen: list[list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = [[] for _ in range(ORDER)]
             for batch, tokens, first in _texts(docs.as_py()):
-                train = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), np.diff(first))
-                before = np.full(len(tokens), ROOT) if states is None else _states_before(tokens, first, states)
-                use = np.ones(len(tokens), bool) if states is None else before != ROOT
-                seen.append(_summed(before[use].astype(np.int16), tokens[use], train[use].astype(np.int64)))
-            state, word, n = _summed(*(np.concatenate(x) for x in zip(*seen, strict=True)))
-            for i in range(0, len(word), 1 << 17):
-                part = slice(i, i + (1 << 17))
-                yield pa.record_batch([pa.array(np.full(len(word[part]), block.as_py())), pa.array(state[part]), pa.array(word[part].view(np.int64)), pa.array(n[part])], ["block", "state", "word", "n"])
+                train = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), np.diff(first)).astype(np.int64)
+                seen[0].append(_summed(tokens, np.full(len(tokens), ROOT), train))
+                for k, (history, ngram, has) in enumerate(_ngrams(tokens, first), 1):
+                    seen[k].append(_summed(ngram[has], history[has], train[has]))
+            for k, parts in enumerate(seen, 1):
+                ngram, history, n = _summed(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+                for i in range(0, len(ngram), 1 << 17):
+                    part = slice(i, i + (1 << 17))
+                    size = len(ngram[part])
+                    yield pa.record_batch([pa.array(np.full(size, block.as_py())), pa.array(np.full(size, k, np.int8)), pa.array(ngram[part].view(np.int64)), pa.array(history[part].view(np.int64)), pa.array(n[part])], ["block", "length", "ngram", "history", "n"])
 
-    return blocks.mapInArrow(count, "block long, state short, word long, n long")
+    return blocks.mapInArrow(count, "block long, length byte, ngram long, history long, n long")
 
 
-def _summed(state: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    order = np.lexsort((state, word)) if len(state) and state.min() != state.max() else np.argsort(word)
-    state, word, n = state[order], word[order], n[order]
-    new = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (state[1:] != state[:-1])])[: len(word)])
-    return state[new], word[new], np.add.reduceat(n, new) if len(new) else n
+def _summed(ngram: np.ndarray, history: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    order = np.argsort(ngram)
+    ngram, history, n = ngram[order], history[order], n[order]
+    new = np.flatnonzero(np.concatenate([[True], ngram[1:] != ngram[:-1]])[: len(ngram)])
+    return ngram[new], history[new], np.add.reduceat(n, new) if len(new) else n
 
 
 class Automaton:
-    """The part of the model that the texts of one block can reach."""
-
-    def __init__(self, arcs: pa.Table, states: np.ndarray, state_counts: np.ndarray, failure: np.ndarray, tokens: int, vocabulary: int) -> None:
-        self.states, self.failure = states, failure
-        state, word, n = (arcs.column(c).to_numpy() for c in ("state", "word", "total"))
-        word = word.view(np.uint64)
-        root = state == ROOT
-        self.unseen = -np.log10(tokens + vocabulary + 1)
-        order = np.argsort(word[root])
-        self.words, self.counts = word[root][order], n[root][order]
-        self.weights = np.log10(self.counts + 1) + self.unseen
-        state, word, n = state[~root].astype(np.int64), word[~root], n[~root]
-        low = self.root_arcs(word)[0]
-        key = self.key(state, word)
-        order = np.argsort(key)
-        self.keys = key[order]
-        self.arcs = np.log10((n - DISCOUNT) / state_counts[state] + 10 ** (failure[state] + low))[order]
-
-    @staticmethod
-    def key(state: np.ndarray, word: np.ndarray) -> np.ndarray:
-        return mixed(word + state.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-
-    def root_arcs(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Weight of each token at the root, and whether it was seen in training."""
-        at, hit = found(self.words, tokens)
-        seen = hit & (self.counts[at] > 0) if len(self.counts) else hit
-        return np.where(seen, self.weights[at], self.unseen) if len(self.counts) else np.full(len(tokens), self.unseen), seen
+    """The part of the model that the texts of one block can reach.
+
+    ``ngrams`` has how often each n-gram was seen in training (``total``) and how many different words followed it.
+    """
+
+    def __init__(self, ngrams: pa.Table, texts: int, first_words: int, tokens: int, vocabulary: int) -> None:
+        keys, totals, followers = (ngrams.column(c).to_numpy() for c in ("ngram", "total", "followers"))
+        keys = np.append(keys.view(np.uint64), START)
+        order = np.argsort(keys)
+        self.keys, self.totals, self.followers = keys[order], np.append(totals, texts)[order], np.append(followers, first_words)[order]
+        self.size = tokens + vocabulary + 1
 
     def walk(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Weight of the path and at the root alone for each token, and whether it is known."""
-        low, known = self.root_arcs(tokens)
-        state = _states_before(tokens, first, self.states)
-        at, hit = found(self.keys, self.key(state, tokens))
-        failed = low + np.where(state == ROOT, 0.0, self.failure[state])
-        return (np.where(hit & (state != ROOT), self.arcs[at], failed) if len(self.arcs) else failed), low, known
+        at, known = found(self.keys, tokens)
+        low = (np.where(known, self.totals[at], 0) + 1) / self.size
+        chance = low
+        for history, ngram, has in _ngrams(tokens, first):
+            state, seen = found(self.keys, history)
+            arc, hit = found(self.keys, ngram)
+            times = np.maximum(self.totals[state], 1)
+            taken = np.where(hit, self.totals[arc] - DISCOUNT, 0.0)
+            chance = np.where(has & seen & (self.totals[state] > 0), (taken + DISCOUNT * self.followers[state] * chance) / times, chance)
+        return np.log10(chance), np.log10(low), known
 
 
 def found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return at, keys[at] == wanted
 
@@ -144,29 +138,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     blocks = stored(packed(docs.select("doc_id", "text", "held_out")), "blocks")
 
-    def totals(counts: DataFrame) -> DataFrame:
-        # A word has one row for each block at most, so a frequent word is no heavy group.
-        return counts.withColumn("total", F.sum("n").over(Window.partitionBy("state", "word"))).drop("n")
-
-    root = stored(totals(_counts(blocks, None)), "words")
-    by_word = root.where("total > 0").groupBy("word").agg(F.first("total").alias("total"))
-    by_word = stored(by_word, "vocabulary")
-    size = by_word.agg(F.sum("total"), F.count("*")).first()
-    tokens, vocabulary = size[0] or 0, size[1]
-    frequent = by_word.where((F.col("total") * STATES >= tokens) & (F.col("word") != int(END.view(np.int64)))).collect()
-    frequent = sorted((np.int64(r.word).view(np.uint64), r.total) for r in frequent)
-    states = np.array([w for w, _ in frequent], np.uint64)
-    texts = by_word.where(F.col("word") == int(END.view(np.int64))).first()
-    state_counts = np.array([max(1, texts.total if texts else 0), *(n for _, n in frequent)], float)
-
-    after = stored(totals(_counts(blocks, states)).where(F.col("total") >= LEAST_ARC), "arcs")
-    used = np.zeros(len(state_counts))
-    for r in after.groupBy("state", "word").agg(F.first("total").alias("total")).groupBy("state").agg(F.sum(F.col("total") - DISCOUNT).alias("used")).collect():
-        used[r.state] = r.used
-    failure = np.log10(np.maximum(1 - used / state_counts, 1e-12))
-
-    def score(held: pa.Table, arcs: pa.Table) -> pa.Table:
-        model = Automaton(arcs, states, state_counts, failure, tokens, vocabulary)
+    # An n-gram has one row for each block at most, so a frequent one is no heavy group.
+    same = Window.partitionBy("ngram")
+    counted = _counts(blocks).withColumns({"total": F.sum("n").over(same), "once": F.col("block") == F.min("block").over(same)})
+    counted = stored(counted.where("total > 0").drop("n"), "ngrams")
+    size = counted.where("once AND length = 1").agg(F.sum("total"), F.count("*"), F.max(F.when(F.col("ngram") == signed(END), F.col("total")))).first()
+    tokens, vocabulary, texts = (x or 0 for x in size)
+    first_words = counted.where(F.col("once") & (F.col("length") == 2) & (F.col("history") == signed(START))).count()
+
+    followers = counted.where("once AND length > 1").groupBy(F.col("history").alias("ngram")).agg(F.count("*").alias("followers"))
+    states = counted.where(F.col("length") < ORDER).join(followers, "ngram", "left").select("block", "ngram", "total", F.coalesce("followers", F.lit(0)).alias("followers"))
+    longest = counted.where(F.col("length") == ORDER).select("block", "ngram", "total", F.lit(0).cast("long").alias("followers"))
+
+    def score(held: pa.Table, ngrams: pa.Table) -> pa.Table:
+        model = Automaton(ngrams, texts, first_words, tokens, vocabulary)
         out = []
         for content in held.column("docs"):
             for batch, words, first in _texts(content.as_py()):
@@ -175,7 +160,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 out.append(pa.record_batch([batch.column("doc_id"), batch.column("held_out"), *map(pa.array, (np.diff(first), total(known.astype(np.int64)), total(low), total(weights)))], ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]))
         return pa.Table.from_batches(out)
 
-    scored = blocks.groupBy("block").cogroup(root.unionByName(after).groupBy("block")).applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    scored = blocks.groupBy("block").cogroup(states.unionByName(longest).groupBy("block")).applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 
