@@ -1,8 +1,9 @@
 """SentencePiece tokens of texts, with sampled alternatives for training.
 
 Models that see a text in several segmentations learn more about its words. The
-lattice of a text has its usual pieces and, beside each, all ways to cut that
-piece in two; a path is a segmentation. Adding Gumbel noise to the
+lattice of a text has every piece of the vocabulary at every place where it fits; a
+path is a segmentation. No piece reaches from one word into the next, so each
+different word has its part of the lattice built once. Adding Gumbel noise to the
 log-probabilities of all paths and taking the k largest draws k different
 segmentations without replacement. No path is listed: whole subtrees get the
 noise of their best path, and a best-first (A*) search opens the best one next.
@@ -24,76 +25,129 @@ from reviewhouse.llm.words import pieces
 
 MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
-SHARPNESS = 0.5  # power of the pieces' estimated frequencies; 0 makes all ways to cut a piece alike
+SHARPNESS = 0.5  # power of the pieces' estimated frequencies; 0 makes all segmentations alike
 
 
 class Lattice:
-    """Ways to write each piece of a vocabulary: as it is, or as two shorter pieces.
+    """All ways to write words in pieces of a vocabulary.
 
-    Pieces are numbered by falling frequency, so the frequency of piece i is taken as 1 / i.
+    Each place in a word is a node, and each piece that fits there an arc. Pieces are numbered by falling frequency,
+    so the frequency of piece i is taken as 1 / i. The share of an arc is the weight of all paths through it among
+    those through its node. Characters without a piece, which are written as bytes, have one way.
     """
 
     def __init__(self, model: sentencepiece.SentencePieceProcessor) -> None:
         n = model.piece_size()
-        plain = [not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)) for i in range(n)]
-        names = [model.id_to_piece(i) for i in range(n)]
-        number = {name: i for i, name in enumerate(names) if plain[i]}
-        piece, left, right = [], [], []
-        for i, name in enumerate(names):
-            piece.append(i)
-            left.append(i)
-            right.append(-1)
-            for cut in range(1, len(name)) if plain[i] else ():
-                a, b = number.get(name[:cut]), number.get(name[cut:])
-                if a is not None and b is not None:
+        self.names = [model.id_to_piece(i) for i in range(n)]
+        self.fixed = np.array([model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i) for i in range(n)])
+        self.number = {name: i for i, name in enumerate(self.names) if not self.fixed[i]}
+        self.longest = max(map(len, self.number))
+        for name in list(self.number):  # beginnings of pieces that are none themselves
+            for end in range(1, len(name)):
+                self.number.setdefault(name[:end], -1)
+        self.opens = np.array([name.startswith("\u2581") for name in self.names])
+        self.closes = np.array([name.endswith("\u2581") for name in self.names])
+        self.weight = ((np.arange(n) + 2.0) ** -SHARPNESS).tolist()
+        self.load([])
+
+    def _words(self, ids: np.ndarray) -> list[bytes]:
+        """The usual pieces of each word, as bytes."""
+        fixed, raw = self.fixed[ids], ids.tobytes()
+        new = (self.opens[ids[1:]] & ~self.closes[ids[:-1]]) | fixed[1:] | fixed[:-1]
+        cuts = [0, *((np.flatnonzero(new) + 1) * ids.itemsize).tolist(), len(raw)]
+        return [raw[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
+    def load(self, texts: list[np.ndarray]) -> None:
+        """Build the lattice of all words in these texts, in place of those before."""
+        self.start: dict[bytes, int] = {}
+        first, piece, following, share = [0], [], [], []
+        for word in dict.fromkeys(w for ids in texts if len(ids) for w in self._words(ids.astype(np.int32))):
+            ids = np.frombuffer(word, np.int32)
+            base = self.start[word] = len(first) - 1
+            if self.fixed[ids[0]]:
+                arcs = [[(int(ids[0]), -1, 1.0)]]
+            else:
+                arcs = self._arcs("".join(self.names[i] for i in ids), base)
+            for node in arcs:
+                for i, after, part in node:
                     piece.append(i)
-                    left.append(a)
-                    right.append(b)
-        self.piece, self.left, self.right = (np.array(x, np.int32) for x in (piece, left, right))
-        weight = 1.0 / (self.left + 2.0) * np.where(self.right < 0, 1.0, 1.0 / (self.right + 2.0))
-        weight **= SHARPNESS
-        self.first = np.searchsorted(self.piece, np.arange(n + 1))
-        share = weight / np.add.reduceat(weight, self.first[:-1])[self.piece]
-        self.log_share, self.share = np.log(share), share
+                    following.append(after)
+                    share.append(part)
+                first.append(len(piece))
+        self.first, self.piece, self.following, self.share = np.array(first), np.array(piece, np.int32), np.array(following, np.int64), np.array(share, float)
+        many = np.diff(self.first)
+        self.node = np.repeat(np.arange(len(many)), many)
         with np.errstate(divide="ignore"):
-            self.log_rest = np.log(np.maximum(1 - share, 0) * (np.diff(self.first)[self.piece] > 1))
-        total = np.cumsum(share)
-        before = np.concatenate([[0.0], total])[self.first[self.piece]]
-        # Rising over all ways of all pieces: a draw is a search for piece number + uniform value.
-        self.rising = self.piece + np.minimum(total - before, 1.0)
-        self.rising[self.first[1:] - 1] = np.arange(n) + 1.0
-
-    def draw(self, ids: np.ndarray, noise: np.random.Generator) -> np.ndarray:
-        """A way to write each piece, by its share."""
-        return np.searchsorted(self.rising, ids + noise.random(len(ids)), "right")
-
-    def write(self, ways: np.ndarray) -> np.ndarray:
-        both = np.stack([self.left[ways], self.right[ways]], axis=1).ravel()
-        return both[both >= 0]
+            self.log_share = np.log(self.share)
+            self.log_rest = np.log(np.maximum(1 - self.share, 0) * (many[self.node] > 1))
+        total = np.concatenate([[0.0], np.cumsum(self.share)])
+        # Rising over all arcs of all nodes: a draw is a search for node number + uniform value.
+        self.rising = self.node + np.minimum(total[1:] - total[self.first[self.node]], 1.0)
+        self.rising[self.first[1:][many > 0] - 1] = np.flatnonzero(many) + 1.0
+
+    def _arcs(self, word: str, base: int) -> list[list[tuple[int, int, float]]]:
+        """For each place in the word: piece, node after it (-1 at the end) and share, from sums over all ways to the end."""
+        n = len(word)
+        sums, arcs = [0.0] * n + [1.0], [[] for _ in word]
+        for at in range(n - 1, -1, -1):
+            fits = []
+            for end in range(at + 1, min(n, at + self.longest) + 1):
+                i = self.number.get(word[at:end])
+                if i is None:  # no longer piece begins like this
+                    break
+                if i >= 0 and sums[end]:
+                    fits.append((i, base + end if end < n else -1, self.weight[i] * sums[end]))
+            total = sums[at] = sum(x for _, _, x in fits)
+            arcs[at] = [(i, after, x / total) for i, after, x in fits]
+            if 0 < total < 1e-100:  # only ratios of near sums matter
+                for end in range(at, min(n, at + self.longest) + 1):
+                    sums[end] *= 1e100
+        return arcs
+
+    def draw(self, nodes: np.ndarray, noise: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """A path from each node to the end of its word, by the shares: arcs, and for each the index of its start in ``nodes``."""
+        arcs, words, word = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.arange(len(nodes))
+        while len(nodes):
+            arc = np.minimum(np.searchsorted(self.rising, nodes + noise.random(len(nodes)), "right"), self.first[nodes + 1] - 1)
+            arcs.append(arc)
+            words.append(word)
+            nodes = self.following[arc]
+            nodes, word = nodes[nodes >= 0], word[nodes >= 0]
+        word = np.concatenate(words)
+        order = np.argsort(word, kind="stable")
+        return np.concatenate(arcs)[order], word[order]
 
     def sample(self, ids: np.ndarray, k: int, noise: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
         """Up to ``k`` different segmentations: pieces, log-probability and log-probability to be among the k drawn."""
         if not len(ids):
             return [(ids, 0.0, 0.0)]
-        # A subtree: its noisy score, the path it branches off from, where, and the ways excluded there.
+        words = self._words(ids.astype(np.int32))
+        if not all(w in self.start for w in words):
+            self.load([ids])
+        starts = np.array([self.start[w] for w in words])
+        # A subtree: its noisy score, the path it branches off from, where, and the arcs excluded there.
         queue: list[tuple[float, int, int, tuple[int, ...]]] = [(-noise.gumbel(), -1, 0, ())]
-        paths: list[np.ndarray] = []
+        paths: list[tuple[np.ndarray, np.ndarray]] = []
         scores: list[float] = []
         while queue and len(paths) < k:
             score, parent, at, excluded = heapq.heappop(queue)
             score = -score
             if parent < 0:
-                path = self.draw(ids, noise)
+                path, word = self.draw(starts, noise)
             else:
-                path = paths[parent].copy()
-                ways = np.setdiff1d(np.arange(self.first[ids[at]], self.first[ids[at] + 1]), excluded)
-                path[at] = noise.choice(ways, p=self.share[ways] / self.share[ways].sum())
-                path[at + 1 :] = self.draw(ids[at + 1 :], noise)
+                path, word = paths[parent]
+                node, here = self.node[path[at]], word[at]
+                ways = np.setdiff1d(np.arange(self.first[node], self.first[node + 1]), excluded)
+                way = noise.choice(ways, p=self.share[ways] / self.share[ways].sum())
+                # On to the end of this word, then through all later ones.
+                inside = self.following[way] >= 0
+                tail, later = self.draw(np.concatenate([self.following[[way]][[inside]], starts[here + 1 :]]), noise)
+                path, word = np.concatenate([path[:at], [way], tail]), np.concatenate([word[: at + 1], later + here + (not inside)])
             logs = self.log_share[path]
             upto = np.cumsum(logs)
-            paths.append(path)
+            paths.append((path, word))
             scores.append(float(upto[-1]))
-            # What else branches off: at each later piece any other way, at this piece those not yet taken.
+            # What else branches off: at each later place any other arc, at this place those not yet taken.
             rest = upto - logs + self.log_rest[path]
             if parent >= 0:
                 rest[:at] = -np.inf
@@ -108,7 +162,7 @@ class Lattice:
                 taken = (*excluded, int(path[i])) if i == at and parent >= 0 else (int(path[i]),)
                 heapq.heappush(queue, (-float(noisy[i]), len(paths) - 1, i, taken))
         limit = -queue[0][0] if queue else -np.inf
-        return [(self.write(p), s, log_inclusion(s - limit)) for p, s in zip(paths, scores, strict=True)]
+        return [(self.piece[p], s, log_inclusion(s - limit)) for (p, _), s in zip(paths, scores, strict=True)]
 
 
 def log_inclusion(above: float) -> float:
@@ -166,6 +220,7 @@ def encode_texts(docs: DataFrame, model_file: str, k: int = SAMPLES, seed: int =
         for batch in pieces(batches, "text"):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ids = token_ids(model, texts)
+            lattice.load(ids)
             drawn = [lattice.sample(x, k, np.random.Generator(np.random.SFC64([seed, row & (2**64 - 1)]))) for x, row in zip(ids, batch.column("_row").to_pylist(), strict=True)]
             back = model.decode([s[0][0].tolist() for s in drawn], num_threads=1)
             flat = [s for found in drawn for s in found]

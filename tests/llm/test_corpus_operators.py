@@ -261,6 +261,23 @@ def test_samples_follow_their_probabilities():
         assert abs(weight[s] - chance[s]) < 0.04  # inverse inclusion weights give the share back
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder with tokenizer models")
+def test_all_segmentations_can_be_drawn():
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], subwords.MODEL))
+    number = {model.id_to_piece(i): i for i in range(model.piece_size()) if not model.is_byte(i)}
+
+    def ways(text):
+        return [(number[text[:n]], *rest) for n in range(1, len(text) + 1) if text[:n] in number for rest in ways(text[n:])] if text else [()]
+
+    for text in ("nation at", "international"):
+        wanted = set(ways("\u2581" + text.replace(" ", "\u2581")))
+        drawn = subwords.Lattice(model).sample(np.array(model.encode(text), np.int32), len(wanted) + 1, np.random.default_rng(1))
+        assert {tuple(s.tolist()) for s, _, _ in drawn} == wanted and len(drawn) == len(wanted)
+        assert sum(math.exp(log) for _, log, _ in drawn) == pytest.approx(1)
+
+
 def test_pipeline(spark):
     import corpus_pipeline
 
