@@ -18,6 +18,7 @@ import functools
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,15 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)]
 
 
+def _extended(held: np.ndarray, used: int, new: list) -> np.ndarray:
+    """``held`` with ``new`` after its first ``used`` rows, and room for as many again once it has to grow."""
+    if used + len(new) > len(held):
+        held = np.concatenate([held[:used], np.zeros((used + 2 * len(new), *held.shape[1:]), held.dtype)])
+    if new:
+        held[used : used + len(new)] = new
+    return held
+
+
 class PrefixCounts:
     """Token counts of all beginnings of texts, by a byte-level BPE tokenizer in the JSON form of ``tokenizers``."""
 
@@ -62,12 +72,12 @@ class PrefixCounts:
         self.model = Tokenizer.from_str(content).model
         self.pieces = frozenset(model["vocab"])
         self.longest = max(map(len, self.pieces))
+        self.pairs: dict[tuple[str, str], bool] = {}
         self.characters = dict(enumerate(byte_characters()))
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
         # Of each word: where its counts begin, how many, the last one, whether it is white space, and whether it begins so.
         self.words = np.zeros((1 << 12, 5), np.int64)
         self.counts = np.zeros(1 << 16, np.int32)
@@ -89,7 +99,8 @@ class PrefixCounts:
         same = len(os.path.commonprefix((text, self.text)))
         last, count, vocabulary, pairs = self.last[: same + 1], self.count[: same + 1], self.pieces, self.pairs
         for end in range(same + 1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
+            # Exactly one piece fits. It mostly extends the last one or has one character, so these are tried first.
+            for start in chain((end - 1 - len(last[-1]), end - 1), range(max(0, end - self.longest), end - 1)):
                 piece = text[start:end]
                 if piece in vocabulary:
                     pair = last[start], piece
@@ -107,22 +118,22 @@ class PrefixCounts:
         return count[1:] if len(raw) == len(word) else [n for n, after in zip(count[1:], [*raw[1:], 0], strict=True) if after & 0xC0 != 0x80]
 
     def _learn(self, words: set[str]) -> None:
+        counts, facts = [], []
         for word in sorted(words):
-            counts = self.word_counts(word)
-            end = self.used + len(counts)
-            if end > len(self.counts):
-                self.counts = np.concatenate([self.counts, np.zeros(end, np.int32)])
-            self.counts[self.used : end] = counts
-            i = self.number[word] = len(self.number)
-            if i == len(self.words):
-                self.words = np.concatenate([self.words, np.zeros_like(self.words)])
-            self.words[i] = self.used, len(counts), counts[-1], word.isspace(), word[0].isspace()
-            self.used = end
+            found = self.word_counts(word)
+            self.number[word] = len(self.number)
+            facts.append((self.used + len(counts), len(found), found[-1], word.isspace(), word[0].isspace()))
+            counts += found
+        self.counts = _extended(self.counts, self.used, counts)
+        self.words = _extended(self.words, len(self.number) - len(facts), facts)
+        self.used += len(counts)
 
     def plain(self, texts: list[str]) -> list[np.ndarray]:
         """Counts for each text, in which special tokens are ordinary text."""
-        if len(self.number) > HELD_WORDS or len(self.pairs) > HELD_WORDS or self.used > HELD_COUNTS:
+        if len(self.number) > HELD_WORDS or self.used > HELD_COUNTS:
             self.forget()
+        if len(self.pairs) > HELD_WORDS:
+            self.pairs = {}
         words = [WORDS.findall(text) for text in texts]
         self._learn({word for found in words for word in found}.difference(self.number))
         lengths = [len(found) for found in words]
