@@ -27,6 +27,9 @@ PRODUCT_RECORD = T.StructType(
     ]
 )
 
+# Fields kept as the text of whatever value they have.
+RAW_FIELDS = ("salesRank",)
+
 # The nine fields of a raw review record.
 REVIEW_RECORD = T.StructType(
     [

@@ -9,6 +9,8 @@ Lines that do not parse are kept apart instead of failing the job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,37 +35,45 @@ STRICT_OPTIONS = {
 
 # Numbers as JSON writes them; a cast alone would also take "5d".
 NUMBER = r"^\s*-?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
-NOT_FINITE = ("NaN", "Infinity", "-Infinity")
+# The parser puts a bare NaN in quotes, which tells it from the text NaN.
+NOT_FINITE = ('"NaN"', '"Infinity"', '"-Infinity"')
 
 
 def _parse(lines: DataFrame, line_col: str, schema: T.StructType, options: dict) -> DataFrame:
     """Add ``_record``: the fields of the line's one JSON object as text, NULL when it is not one.
 
-    The line is read as the only element of an array, because the parser ignores what follows a
-    root value. All fields are read as text, because a value of another type would end the record.
+    The parser ignores what follows a root value, so the line is read as the first element of an
+    array whose second one is a mark that no line can know. Both have to come out, and nothing else.
+    All fields are read as text, because a value of another type would end the record.
     The one-row generator keeps the parse from being repeated where the record is used.
     """
-    as_text = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
-    parsed = F.from_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")), as_text, options)
+    mark = uuid.uuid4().hex
+    fields = [T.StructField(f.name, T.StringType()) for f in schema.fields]
+    as_text = T.ArrayType(T.StructType([*fields, T.StructField("_mark", T.StringType())]))
+    parsed = F.from_json(F.concat(F.lit("["), F.col(line_col), F.lit(f',{{"_mark":"{mark}"}}]')), as_text, options)
     rows = lines.select("*", F.explode(F.array(parsed)).alias("_records"))
-    one = F.coalesce(F.size("_records") == 1, F.lit(False))
-    return rows.withColumn("_record", F.when(one, F.get("_records", F.lit(0)))).drop("_records")
+    alone = F.coalesce((F.size("_records") == 2) & (F.get("_records", F.lit(1))["_mark"] == mark), F.lit(False))
+    return rows.withColumn("_record", F.when(alone, F.get("_records", F.lit(0)))).drop("_records")
 
 
-def _typed(value: Column, kind: T.DataType) -> Column:
-    """A field's text as its type; NULL when it does not fit."""
+def _typed(line: Column, field: T.StructField, options: dict) -> Column:
+    """A field of ``_record`` as its type; NULL when the value does not fit."""
+    value, kind = F.col("_record")[field.name], field.dataType
     if isinstance(kind, T.StringType):
-        return value
+        # A list or an object also comes as text. Only for what looks like one, the value's own kind is looked up.
+        variant = F.from_json(line, f"`{field.name}` variant", options)[field.name]
+        if field.name in schemas.RAW_FIELDS:
+            return value
+        return F.when(~value.rlike(r"^[\[{]") | (F.schema_of_variant(variant) == "STRING"), value)
     if isinstance(kind, T.DoubleType):
-        value = F.btrim(value, F.lit('"'))  # the parser puts a bare NaN in quotes
-        return F.when(value.rlike(NUMBER) | value.isin(*NOT_FINITE), value.try_cast(kind))
+        return F.when(value.rlike(NUMBER) | value.isin(*NOT_FINITE), F.btrim(value, F.lit('"')).try_cast(kind))
     if isinstance(kind, T.LongType):
         return F.when(value.rlike(r"^\s*-?\d+\s*$"), value.try_cast(kind))
     return F.from_json(value, kind)
 
 
-def _record_fields(schema: T.StructType) -> list[Column]:
-    return [_typed(F.col("_record")[f.name], f.dataType).alias(f.name) for f in schema.fields]
+def _record_fields(schema: T.StructType, line_col: str, options: dict) -> list[Column]:
+    return [_typed(F.col(line_col), f, options).alias(f.name) for f in schema.fields]
 
 
 def parse_product_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -74,7 +84,7 @@ def parse_product_lines(lines: DataFrame, line_col: str = "line", keep: tuple[st
     without paths) is NULL and the row is kept. No dedup and no other filter.
     """
     parsed = _parse(lines, line_col, schemas.PRODUCT_RECORD, LENIENT_OPTIONS)
-    return parsed.where(F.col("_record").isNotNull()).select(*keep, *_record_fields(schemas.PRODUCT_RECORD))
+    return parsed.where(F.col("_record").isNotNull()).select(*keep, *_record_fields(schemas.PRODUCT_RECORD, line_col, LENIENT_OPTIONS))
 
 
 # Reasons given for quarantined product lines.
@@ -108,7 +118,7 @@ def parse_review_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str
     field's type is NULL and the row is kept.
     """
     parsed = _parse(lines, line_col, schemas.REVIEW_RECORD, STRICT_OPTIONS)
-    return parsed.where(F.col("_record").isNotNull()).select(*keep, *_record_fields(schemas.REVIEW_RECORD))
+    return parsed.where(F.col("_record").isNotNull()).select(*keep, *_record_fields(schemas.REVIEW_RECORD, line_col, STRICT_OPTIONS))
 
 
 def review_line_rejects(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -153,30 +163,42 @@ def _json_kind(variant_type: Column) -> Column:
     )
 
 
+def _kind_of_text(value: Column) -> Column:
+    """JSON kind of a value by its look."""
+    return (
+        F.when(value.isNull(), F.lit("null"))
+        .when(value.startswith("{"), F.lit("object"))
+        .when(value.startswith("["), F.lit("array"))
+        .when(value.isin("true", "false"), F.lit("boolean"))
+        .when(value.rlike(NUMBER), F.lit("number"))
+        .otherwise(F.lit("string"))
+    )
+
+
 def json_field_profile(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Count lines per top-level (field, kind) of strict JSON objects.
 
     ``kind`` is string, number, boolean, array, object or null by the value's
-    JSON form. Lines that are not one strict JSON object are counted in one row
-    with field ``*`` and kind ``unparseable``. The counts are partial
-    aggregates, so a field present on every line costs one row per task before
-    the shuffle.
+    JSON form. Lines that are not one strict JSON object, by the same test as
+    ``review_line_rejects``, are counted in one row with field ``*`` and kind
+    ``unparseable``. A field that a line repeats counts once for each kind. The
+    counts are partial aggregates, so a field present on every line costs one
+    row per task before the shuffle.
+
+    An object inside a line that repeats a field has no variant form; the values
+    of such a line are judged by their look, so text like "4.0" counts as a number.
     """
-    spark = lines.sparkSession
-    parsed = lines.select(F.try_parse_json(F.col(line_col)).alias("_v"))
-    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
-    objects = parsed.where(is_object)
-    members = spark.sql(
-        "SELECT e.key AS field, schema_of_variant(e.value) AS _type "
-        "FROM {objects} AS o, LATERAL variant_explode(o._v) AS e",
-        objects=objects,
-    )
-    fields = (
-        members.select("field", _json_kind(F.col("_type")).alias("kind"))
-        .groupBy("field", "kind")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
-    bad = parsed.agg(F.count_if(~is_object).alias("lines")).select(
-        F.lit("*").alias("field"), F.lit(UNPARSEABLE).alias("kind"), "lines"
-    )
-    return fields.unionByName(bad)
+    parsed = _parse(lines.select(line_col), line_col, schemas.REVIEW_RECORD, STRICT_OPTIONS)
+    line = F.when(F.col("_record").isNotNull(), F.col(line_col))
+
+    def kinds(value_type: str, kind) -> Column:
+        entries = F.map_entries(F.from_json(line, f"map<string,{value_type}>", STRICT_OPTIONS))
+        return F.transform(entries, lambda e: F.struct(e["key"].alias("field"), kind(e["value"]).alias("kind")))
+
+    exact = kinds("variant", lambda v: F.coalesce(F.when(v.isNull(), F.lit("null")), _json_kind(F.schema_of_variant(v))))
+    bad = F.array(F.struct(F.lit("*").alias("field"), F.lit(UNPARSEABLE).alias("kind")))
+    found = F.when(line.isNull(), bad).otherwise(F.coalesce(exact, kinds("string", _kind_of_text)))
+    counts = parsed.select(F.inline(F.array_distinct(found))).groupBy("field", "kind").agg(F.count(F.lit(1)).alias("lines"))
+    # The row of unparseable lines is there even if none is.
+    none = lines.sparkSession.range(1).select(F.lit("*").alias("field"), F.lit(UNPARSEABLE).alias("kind"), F.lit(0).cast("long").alias("lines"))
+    return counts.unionByName(none).groupBy("field", "kind").agg(F.sum("lines").alias("lines"))

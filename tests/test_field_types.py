@@ -56,6 +56,32 @@ def test_review_lines_keep_records_with_mistyped_fields(spark):
     assert {r.line_id for r in json_lines.review_line_rejects(lines).collect()} == {3, 4, 5}
 
 
+def test_only_whole_objects_are_records(spark):
+    bad = ['{"asin":"b"}] garbage', '{"asin":"b"}]', '{"asin":"b"},', '{"asin":"b"},{"asin":"c"}', '{"asin":"b"} x', "null", "1", "[]", '{"asin":"b"', "", '{"asin":"b"}, {"_mark":"x"}] x']
+    good = ['{"asin":"b"}', ' {"asin":"b"}\t', "{}", '{"asin":"a","asin":"b"}', '{"asin":"b","other":{"x":1,"x":2}}']
+    lines = _lines(spark, bad + good)
+    wanted = set(range(len(bad), len(bad) + len(good)))
+    assert {r.line_id for r in json_lines.parse_product_lines(lines).collect()} == wanted
+    assert {r.line_id for r in json_lines.parse_review_lines(lines).collect()} == wanted
+    assert {r.line_id for r in json_lines.review_line_rejects(lines).collect()} == set(range(len(bad)))
+    profile = {(r.field, r.kind): r.lines for r in json_lines.json_field_profile(lines).collect()}
+    assert profile == {("*", "unparseable"): len(bad), ("asin", "string"): 4, ("other", "object"): 1}
+
+
+def test_text_fields_take_text_only(spark):
+    rows = json_lines.parse_product_lines(_lines(spark, ["{'title': ['x'], 'brand': '[x]', 'price': 'NaN'}", "{'title': {'a': 1}, 'brand': '{', 'price': NaN}"])).orderBy("line_id").collect()
+    assert [(r.title, r.brand) for r in rows] == [(None, "[x]"), (None, "{")]
+    assert rows[0].price is None and math.isnan(rows[1].price)
+    found = json_lines.parse_review_lines(_lines(spark, ['{"overall": "NaN", "summary": ["x"]}'])).first()
+    assert found.overall is None and found.summary is None
+
+
+def test_profile_tells_kinds_apart(spark):
+    line = '{"a": "4.0", "b": 4.0, "c": null, "d": [1], "e": {}, "f": true}'
+    profile = {r.field: (r.kind, r.lines) for r in json_lines.json_field_profile(_lines(spark, [line, line])).collect()}
+    assert profile == {"a": ("string", 2), "b": ("number", 2), "c": ("null", 2), "d": ("array", 2), "e": ("object", 2), "f": ("boolean", 2), "*": ("unparseable", 0)}
+
+
 def test_values(spark):
     one = lambda column, value, kind: spark.createDataFrame([(value,)], f"v {kind}").select(column(F.col("v"))).first()[0]
     assert one(sales_rank_type, "{'A': null}", "string") is None and one(sales_rank_type, "{'A': 3}", "string") == "A"
