@@ -135,64 +135,63 @@ def latest_running_values(spark: SparkSession, out_path: str, key: tuple[str, ..
 # ------------------------------------------------- event-time daily counts
 
 
-def _watermarks(marks: DataFrame, delay_days: int) -> DataFrame:
+def _watermarks(daily: DataFrame, delay_days: int) -> DataFrame:
     """Per drop: the watermark in force, from the largest review date of all earlier drops.
 
-    ``marks`` has a row for each drop and batch. A drop is one row here, and a
-    few arrive a day, so the window over all of them stays small.
+    A drop is one row here, and a few arrive a day, so the window over all of them stays small.
     """
-    drops = marks.groupBy("ingest_ts").agg(F.max("max_date").alias("_drop_max"))
+    drops = daily.groupBy("ingest_ts").agg(F.max("review_date").alias("_drop_max"))
     before = Window.orderBy("ingest_ts").rowsBetween(Window.unboundedPreceding, -1)
     return drops.select("ingest_ts", F.date_sub(F.max("_drop_max").over(before), delay_days).alias("_watermark"))
 
 
-def windowed_daily_counts(
-    drops: DataFrame, out_root: str, checkpoint: str, delay_days: int = 7, trigger_once: bool = True
-) -> StreamingQuery:
-    """Daily fact counts by review date with a ``delay_days`` watermark.
+def _judged(rows: DataFrame, daily: DataFrame, delay_days: int) -> DataFrame:
+    """Add ``_late``: whether the review date lies before the watermark of the row's drop."""
+    is_late = F.coalesce(F.col("review_date") < F.col("_watermark"), F.lit(False))
+    return rows.join(_watermarks(daily, delay_days), "ingest_ts").withColumn("_late", is_late).drop("_watermark")
 
-    The watermark for a drop is the largest review date of all earlier drops
-    minus the delay; rows dated before it are late and go to ``late/``
-    instead of being counted. Each batch writes its per-day partial counts to
-    ``daily/``, its late rows to ``late/`` and the largest review date of each
-    drop to ``marks/`` -- the only state carried between batches. A drop whose
-    files fall into several batches is judged by earlier drops alone in each.
+
+def windowed_daily_counts(drops: DataFrame, out_root: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Fact counts by drop and review date, from which ``daily_counts`` and ``late_rows`` are read.
+
+    Which rows are late depends on all earlier drops, and their files may come in
+    any order and in any batches. So each batch only stores its facts in ``rows/``
+    and their counts in ``daily/``; the watermark is applied on reading.
     """
     facts = rv.fct_reviews(drops, extra=("ingest_ts",))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch.persist()
-        own = batch.groupBy("ingest_ts").agg(F.max("review_date").alias("max_date"))
-        write_batch(own, f"{out_root}/marks", batch_id)
-        marks = spark.read.parquet(f"{out_root}/marks").where(F.col(BATCH) <= batch_id)
-        rows = batch.join(_watermarks(marks, delay_days), "ingest_ts")
-        is_late = F.coalesce(F.col("review_date") < F.col("_watermark"), F.lit(False))
-        rows = rows.withColumn("_late", is_late)
-        daily = rows.where(~F.col("_late")).groupBy("review_date").agg(
+        write_batch(batch, f"{out_root}/rows", batch_id)
+        daily = batch.groupBy("ingest_ts", "review_date").agg(
             F.count(F.lit(1)).alias("review_count"),
             F.sum("rating").alias("rating_sum"),
             F.count("rating").alias("rated"),
         )
         write_batch(daily, f"{out_root}/daily", batch_id)
-        write_batch(rows.where(F.col("_late")).drop("_late", "_watermark"), f"{out_root}/late", batch_id)
         batch.unpersist()
 
     writer = facts.writeStream.foreachBatch(process)
     return _start(writer, checkpoint, trigger_once)
 
 
-def daily_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    """The daily counts so far: accepted facts and mean rating per review date."""
-    partials = spark.read.parquet(f"{out_root}/daily")
-    return partials.groupBy("review_date").agg(
+def daily_counts(spark: SparkSession, out_root: str, delay_days: int = 7) -> DataFrame:
+    """The daily counts so far: accepted facts and mean rating per review date.
+
+    The watermark of a drop is the largest review date of all earlier drops minus
+    ``delay_days``; rows dated before it are late and not counted.
+    """
+    daily = spark.read.parquet(f"{out_root}/daily")
+    return _judged(daily, daily, delay_days).where(~F.col("_late")).groupBy("review_date").agg(
         F.sum("review_count").cast("long").alias("review_count"),
         (F.sum("rating_sum") / F.sum("rated")).alias("avg_rating"),
     )
 
 
-def late_rows(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/late").drop(BATCH)
+def late_rows(spark: SparkSession, out_root: str, delay_days: int = 7) -> DataFrame:
+    """The facts that came too late to be counted."""
+    daily = spark.read.parquet(f"{out_root}/daily")
+    return _judged(spark.read.parquet(f"{out_root}/rows"), daily, delay_days).where("_late").select(*rv.FACT_COLUMNS, "ingest_ts")
 
 
 # ------------------------------------------------------------ dedupe
@@ -212,8 +211,9 @@ def review_digest(columns: tuple[str, ...] = REVIEW_FIELDS) -> Column:
 def dedupe_reviews(drops: DataFrame, out_path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Pass each distinct review once, from its earliest arrival.
 
-    Each batch is reduced to the first arrival of every digest; digests that an
-    earlier batch passed are left out. ``passed_reviews`` reads the result.
+    Each batch is reduced to the first arrival of every digest. Reviews that an
+    earlier batch passed are left out, unless the files came out of order and this
+    arrival is earlier. ``passed_reviews`` reads the result.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -221,7 +221,9 @@ def dedupe_reviews(drops: DataFrame, out_path: str, checkpoint: str, trigger_onc
         first = batch.groupBy(review_digest().alias("review_key")).agg(F.min_by(row, "ingest_ts").alias("review"))
         try:
             passed = batch.sparkSession.read.parquet(out_path).where(F.col(BATCH) < batch_id)
-            first = first.join(passed.select("review_key"), "review_key", "left_anti")
+            known = passed.select("review_key", F.col("ingest_ts").alias("_known"))
+            no_later = (first["review_key"] == known["review_key"]) & (known["_known"] <= first["review"]["ingest_ts"])
+            first = first.join(known, no_later, "left_anti")
         except AnalysisException:  # no batch has committed yet
             pass
         write_batch(first.select("review_key", "review.*"), out_path, batch_id)
@@ -230,4 +232,7 @@ def dedupe_reviews(drops: DataFrame, out_path: str, checkpoint: str, trigger_onc
 
 
 def passed_reviews(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).drop(BATCH, "review_key")
+    """Each distinct review with the time of its first arrival."""
+    passed = spark.read.parquet(out_path)
+    row = F.struct(*REVIEW_FIELDS, "ingest_ts")
+    return passed.groupBy("review_key").agg(F.min_by(row, "ingest_ts").alias("review")).select("review.*")
