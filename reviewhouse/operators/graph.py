@@ -1,6 +1,6 @@
-"""Graph algorithms on edge DataFrames: connected components and PageRank.
+"""Graph algorithms on edge DataFrames: connected components, PageRank and triangles.
 
-Both are iterations of joins and aggregations. No vertex's neighbourhood is
+The first two are iterations of joins and aggregations. No vertex's neighbourhood is
 ever collected into one row or one task: per-vertex minima and rank sums are
 partial aggregates, so a product listed by a third of all records is
 combined inside every task before its shuffle. Lineage is cut every
@@ -151,3 +151,21 @@ def pagerank(
     else:
         raise RuntimeError("PageRank did not converge")
     return ranks.select("id", "rank")
+
+
+def triangles(edges: DataFrame) -> DataFrame:
+    """For each vertex in a triangle: ``id``, ``neighbours`` and ``triangles``, the number that hold it.
+
+    ``edges`` has distinct undirected edges ``a`` < ``b``. Each edge is turned from
+    the vertex with fewer neighbours to the one with more. A triangle then has one
+    vertex from which two edges go out, and no vertex has more than sqrt(2 * edges) of
+    these, so a hub's neighbours are never paired with each other.
+    """
+    degree = _both_directions(edges).groupBy("u").agg(F.count(F.lit(1)).alias("degree"))
+    order = lambda side: degree.select(F.col("u").alias(side), F.struct("degree", F.col("u").alias("id")).alias(f"of_{side}"))
+    ranked = edges.join(order("a"), "a").join(order("b"), "b")
+    turned = cut_lineage(ranked.select(F.least("of_a", "of_b").alias("low"), F.greatest("of_a", "of_b").alias("high")), "turned-edges")
+    wedges = turned.select("low", F.col("high").alias("x")).join(turned.select("low", F.col("high").alias("y")), "low").where("x < y")
+    found = wedges.join(turned.select(F.col("low").alias("x"), F.col("high").alias("y")), ["x", "y"])
+    corners = found.select(F.explode(F.array("low", "x", "y")).alias("v"))
+    return corners.groupBy("v").agg(F.count(F.lit(1)).alias("triangles")).select("v.id", F.col("v.degree").alias("neighbours"), "triangles")

@@ -498,3 +498,34 @@ def review_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(fn.date_defect("reviewTime").alias("reason"))
         .agg(F.count(F.lit(1)).alias("review_count"))
     )
+
+
+RATING_BEFORE_REVIEW_SQL = REVIEW_FACTS_CTE + """
+select f.product_id, f.reviewer_id, f.review_date, f.rating,
+       (select count(*) from facts e where e.product_id = f.product_id and e.review_date < f.review_date) as earlier_reviews,
+       (select avg(e.rating) from facts e where e.product_id = f.product_id and e.review_date < f.review_date) as avg_before
+from facts f
+"""
+
+
+def with_rating_before(facts: DataFrame) -> DataFrame:
+    """Add ``earlier_reviews`` and ``avg_before``: reviews of the same product up to the day before, and their mean rating.
+
+    Facts are first summed by product and day. So even the most reviewed product is
+    a row for each day where its running totals are made, and its facts meet these
+    by day.
+    """
+    days = facts.groupBy("product_id", "review_date").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum"), F.count("rating").alias("_rated"))
+    before = Window.partitionBy("product_id").orderBy("review_date").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = days.select(
+        "product_id",
+        "review_date",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("earlier_reviews"),
+        (F.sum("_sum").over(before) / F.nullif(F.sum("_rated").over(before), F.lit(0))).alias("avg_before"),
+    )
+    return facts.join(so_far, ["product_id", "review_date"])
+
+
+def rating_before_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each reviewer could already see: the product's review count and mean rating up to the day before."""
+    return with_rating_before(fct_reviews(spark, data_dir)).select("product_id", "reviewer_id", "review_date", "rating", "earlier_reviews", "avg_before")
