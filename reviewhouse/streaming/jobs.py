@@ -28,7 +28,8 @@ from reviewhouse.sources import json_lines
 BATCH = "batch_id"
 
 
-def _start(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
+def start_query(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
+    """Start a query that keeps its progress in ``checkpoint``."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -36,7 +37,7 @@ def _start(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
 
 def _append_files(df: DataFrame, path: str, checkpoint: str, trigger_once: bool) -> StreamingQuery:
     writer = df.writeStream.format("parquet").option("path", path).outputMode("append")
-    return _start(writer, checkpoint, trigger_once)
+    return start_query(writer, checkpoint, trigger_once)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -96,7 +97,7 @@ def _running(agg: DataFrame, out_path: str, checkpoint: str, trigger_once: bool)
     writer = agg.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: write_batch(batch, out_path, batch_id)
     )
-    return _start(writer, checkpoint, trigger_once)
+    return start_query(writer, checkpoint, trigger_once)
 
 
 def running_rating_counts(drops: DataFrame, out_path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
@@ -172,7 +173,7 @@ def windowed_daily_counts(drops: DataFrame, out_root: str, checkpoint: str, trig
         batch.unpersist()
 
     writer = facts.writeStream.foreachBatch(process)
-    return _start(writer, checkpoint, trigger_once)
+    return start_query(writer, checkpoint, trigger_once)
 
 
 def daily_counts(spark: SparkSession, out_root: str, delay_days: int = 7) -> DataFrame:
@@ -228,7 +229,7 @@ def dedupe_reviews(drops: DataFrame, out_path: str, checkpoint: str, trigger_onc
             pass
         write_batch(first.select("review_key", "review.*"), out_path, batch_id)
 
-    return _start(drops.writeStream.foreachBatch(process), checkpoint, trigger_once)
+    return start_query(drops.writeStream.foreachBatch(process), checkpoint, trigger_once)
 
 
 def passed_reviews(spark: SparkSession, out_path: str) -> DataFrame:
