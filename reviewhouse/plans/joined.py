@@ -82,3 +82,25 @@ def category_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("reviewers"),
         (F.sum("rating_sum") / F.sum("rated")).alias("avg_rating"),
     )
+
+
+def category_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node of the category tree: products placed there or below, their reviews and mean rating.
+
+    ``path`` holds the labels from the top. A product counts once for a node, however
+    many of its paths and records lead there.
+    """
+    records = product_plans.keyed_records(spark, data_dir).select(F.col("asin").alias("product_id"), F.explode("categories").alias("labels"))
+    labels = records.select("product_id", F.array_compact("labels").alias("labels")).where(F.size("labels") > 0)
+    upto = F.transform(F.sequence(F.lit(1), F.size("labels")), lambda n: F.slice("labels", 1, n))
+    placed = labels.select("product_id", F.explode(upto).alias("path")).distinct()
+    per_product = _fact_totals(review_plans.facts(spark, data_dir), ("product_id",))
+    return (
+        placed.join(per_product, "product_id", "left")
+        .groupBy("path")
+        .agg(
+            F.count(F.lit(1)).alias("products"),
+            F.coalesce(F.sum("review_count"), F.lit(0)).cast("long").alias("review_count"),
+            (F.sum("rating_sum") / F.nullif(F.sum("rated"), F.lit(0))).alias("avg_rating"),
+        )
+    )

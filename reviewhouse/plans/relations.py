@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.operators import edit_distance, graph, pairs
+from reviewhouse.operators import edit_distance, graph, pairs, recommend
 from reviewhouse.plans import products
 from reviewhouse.plans.graphs import related_links
 from reviewhouse.plans.reviews import REVIEW_FACTS_CTE, fct_reviews
@@ -66,3 +66,8 @@ def similar_product_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of product titles that differ by one or two characters."""
     titles = products.stored_rows(spark, data_dir).select("title")
     return edit_distance.similar_texts(titles, "title").toDF("title_a", "title_b", "distance")
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each reviewer to try next, learned from all ratings."""
+    return recommend.recommend(fct_reviews(spark, data_dir), "reviewer_id", "product_id", "rating")
