@@ -392,13 +392,17 @@ def sql_over_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sql_over_frame(facts, DISTINCT_REVIEWERS_TEMPLATE, scratch_dir(spark, "sql_csv"), 15)
 
 
-def review_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the newest review drop against the explicit review schema; write the other lines to a quarantine."""
-    lines = read_review_lines(spark, data_dir)
-    json_lines.review_line_rejects(lines).select("line_id", "line").write.parquet(scratch_dir(spark, "review_quarantine"))
+def parse_or_quarantine(lines: DataFrame, quarantine: str) -> DataFrame:
+    """Parse raw review lines against the explicit review schema; write the ones that don't parse to ``quarantine``."""
+    json_lines.review_line_rejects(lines).select("line_id", "line").write.parquet(quarantine)
     return json_lines.parse_review_lines(lines)
 
 
+def review_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the newest review drop; its other lines go to a quarantine."""
+    return parse_or_quarantine(read_review_lines(spark, data_dir), scratch_dir(spark, "review_quarantine"))
+
+
 def review_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the newest review drop that are not one strict JSON object."""
     return json_lines.review_line_rejects(read_review_lines(spark, data_dir)).select("line_id", "line")
