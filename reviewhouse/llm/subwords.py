@@ -25,6 +25,7 @@ from reviewhouse.llm.words import pieces
 
 MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
+HELD_ARCS = 1 << 21  # of words that a task remembers before it starts afresh
 SHARPNESS = 0.5  # power of the pieces' estimated frequencies; 0 makes all segmentations alike
 
 
@@ -40,15 +41,29 @@ class Lattice:
         n = model.piece_size()
         self.names = [model.id_to_piece(i) for i in range(n)]
         self.fixed = np.array([model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i) for i in range(n)])
-        self.number = {name: i for i, name in enumerate(self.names) if not self.fixed[i]}
-        self.longest = max(map(len, self.number))
-        for name in list(self.number):  # beginnings of pieces that are none themselves
-            for end in range(1, len(name)):
-                self.number.setdefault(name[:end], -1)
         self.opens = np.array([name.startswith("\u2581") for name in self.names])
         self.closes = np.array([name.endswith("\u2581") for name in self.names])
-        self.weight = ((np.arange(n) + 2.0) ** -SHARPNESS).tolist()
-        self.load([])
+        self.log_weight = np.log(np.arange(n) + 2.0) * -SHARPNESS
+        # A tree of the pieces' beginnings: a step is the node before it and a character, in one number.
+        steps: dict[int, int] = {}
+        ends = [-1]
+        for i in np.flatnonzero(~self.fixed).tolist():
+            node = 0
+            for c in self.names[i]:
+                node = steps.setdefault(node << 21 | ord(c), len(steps) + 1)
+                if node == len(ends):
+                    ends.append(-1)
+            ends[node] = i
+        self.steps = np.array(sorted(steps), np.int64)
+        self.after = np.array([steps[k] for k in self.steps.tolist()], np.int64)
+        self.ends = np.array(ends)  # the piece that ends at each node, or -1
+        self.forget()
+
+    def forget(self) -> None:
+        self.start: dict[bytes, int] = {}  # of each word, its first node
+        self.first = np.zeros(1, np.int64)
+        self.piece, self.node, self.following = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.share = self.log_share = self.log_rest = self.rising = np.zeros(0)
 
     def _words(self, ids: np.ndarray) -> list[bytes]:
         """The usual pieces of each word, as bytes."""
@@ -58,51 +73,92 @@ class Lattice:
         return [raw[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
     def load(self, texts: list[np.ndarray]) -> None:
-        """Build the lattice of all words in these texts, in place of those before."""
-        self.start: dict[bytes, int] = {}
-        first, piece, following, share = [0], [], [], []
-        for word in dict.fromkeys(w for ids in texts if len(ids) for w in self._words(ids.astype(np.int32))):
-            ids = np.frombuffer(word, np.int32)
-            base = self.start[word] = len(first) - 1
-            if self.fixed[ids[0]]:
-                arcs = [[(int(ids[0]), -1, 1.0)]]
-            else:
-                arcs = self._arcs("".join(self.names[i] for i in ids), base)
-            for node in arcs:
-                for i, after, part in node:
-                    piece.append(i)
-                    following.append(after)
-                    share.append(part)
-                first.append(len(piece))
-        self.first, self.piece, self.following, self.share = np.array(first), np.array(piece, np.int32), np.array(following, np.int64), np.array(share, float)
-        many = np.diff(self.first)
-        self.node = np.repeat(np.arange(len(many)), many)
-        with np.errstate(divide="ignore"):
-            self.log_share = np.log(self.share)
-            self.log_rest = np.log(np.maximum(1 - self.share, 0) * (many[self.node] > 1))
-        total = np.concatenate([[0.0], np.cumsum(self.share)])
+        """Make sure that the lattice has all words in these texts; those of earlier ones stay while there is room."""
+        if len(self.piece) > HELD_ARCS:
+            self.forget()
+        new = [w for w in dict.fromkeys(w for ids in texts if len(ids) for w in self._words(ids.astype(np.int32))) if w not in self.start]
+        if not new:
+            return
+        base = len(self.first) - 1
+        pieces = [np.frombuffer(word, np.int32) for word in new]
+        fixed = np.array([self.fixed[ids[0]] for ids in pieces])
+        names = ["\0" if f else "".join([self.names[i] for i in ids]) for f, ids in zip(fixed.tolist(), pieces, strict=True)]
+        size = np.array([len(name) for name in names])
+        begin = np.cumsum(size) - size
+        self.start.update(zip(new, (base + begin).tolist(), strict=True))
+        node, piece, end = self._fits(np.frombuffer("".join(names).encode("utf-32-le"), np.uint32), np.repeat(begin + size, size))
+        # What is written as bytes, and control pieces, have one way.
+        node, piece, end = np.concatenate([node, begin[fixed]]), np.concatenate([piece, [ids[0] for f, ids in zip(fixed.tolist(), pieces, strict=True) if f]]).astype(np.int64), np.concatenate([end, begin[fixed] + 1])
+        log_share = self._log_shares(node, piece, end, np.repeat(begin + size, size))
+        order = np.argsort(node, kind="stable")
+        order = order[log_share[order] > -np.inf]  # pieces after which no way leads to the end don't fit
+        node, piece, end, log_share = node[order], piece[order], end[order], log_share[order]
+        last = np.zeros(size.sum() + 1, bool)
+        last[begin + size] = True
+        many = np.bincount(node, minlength=size.sum())
+        share, upto = np.exp(log_share), np.cumsum(many)
+        total = np.concatenate([[0.0], np.cumsum(share)])
         # Rising over all arcs of all nodes: a draw is a search for node number + uniform value.
-        self.rising = self.node + np.minimum(total[1:] - total[self.first[self.node]], 1.0)
-        self.rising[self.first[1:][many > 0] - 1] = np.flatnonzero(many) + 1.0
-
-    def _arcs(self, word: str, base: int) -> list[list[tuple[int, int, float]]]:
-        """For each place in the word: piece, node after it (-1 at the end) and share, from sums over all ways to the end."""
-        n = len(word)
-        sums, arcs = [0.0] * n + [1.0], [[] for _ in word]
-        for at in range(n - 1, -1, -1):
-            fits = []
-            for end in range(at + 1, min(n, at + self.longest) + 1):
-                i = self.number.get(word[at:end])
-                if i is None:  # no longer piece begins like this
-                    break
-                if i >= 0 and sums[end]:
-                    fits.append((i, base + end if end < n else -1, self.weight[i] * sums[end]))
-            total = sums[at] = sum(x for _, _, x in fits)
-            arcs[at] = [(i, after, x / total) for i, after, x in fits]
-            if 0 < total < 1e-100:  # only ratios of near sums matter
-                for end in range(at, min(n, at + self.longest) + 1):
-                    sums[end] *= 1e100
-        return arcs
+        rising = base + node + np.minimum(total[1:] - total[(upto - many)[node]], 1.0)
+        rising[upto[many > 0] - 1] = base + np.flatnonzero(many) + 1.0
+        with np.errstate(divide="ignore"):
+            log_rest = np.log(np.maximum(1 - share, 0) * (many[node] > 1))
+        add = lambda name, values: setattr(self, name, np.concatenate([getattr(self, name), values]))
+        add("first", len(self.piece) + upto)
+        add("piece", piece.astype(np.int32))
+        add("node", base + node)
+        add("following", np.where(last[end], -1, base + end))
+        for name, values in (("share", share), ("log_share", log_share), ("log_rest", log_rest), ("rising", rising)):
+            add(name, values)
+
+    def _fits(self, text: np.ndarray, word_end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every piece at every place where it fits: where it begins, the piece, and where it ends.
+
+        All places go down the tree of pieces together, a character at a time.
+        """
+        place, at = np.arange(len(text)), np.zeros(len(text), np.int64)
+        found = [(place[:0], at[:0], place[:0])]
+        length = 0
+        while len(place):
+            key = at << 21 | text[place + length]
+            step = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+            on = self.steps[step] == key
+            place, at, length = place[on], self.after[step[on]], length + 1
+            whole = self.ends[at] >= 0
+            found.append((place[whole], self.ends[at[whole]], place[whole] + length))
+            inside = place + length < word_end[place]
+            place, at = place[inside], at[inside]
+        begins, pieces_, ends = zip(*found, strict=True)
+        return np.concatenate(begins), np.concatenate(pieces_), np.concatenate(ends)
+
+    def _log_shares(self, node: np.ndarray, piece: np.ndarray, end: np.ndarray, word_end: np.ndarray) -> np.ndarray:
+        """The log of each arc's share, from sums over all ways to the end of its word.
+
+        The sums of all words are formed together, one place at a time from their ends.
+        """
+        left = (word_end[node] - node).astype(np.int64)
+        order = np.lexsort((node, left))
+        node, end, ways, left = node[order], end[order], self.log_weight[piece[order]], left[order]
+        sums = np.full(len(word_end) + 1, -np.inf)  # a node without a piece leads nowhere
+        new = np.flatnonzero(np.diff(node, prepend=-1))
+        cuts = np.searchsorted(left, np.arange(1, left[-1] + 2)) if len(left) else np.zeros(1, np.int64)
+        groups = np.searchsorted(new, cuts)
+        for a, b, g, h in zip(cuts[:-1].tolist(), cuts[1:].tolist(), groups[:-1].tolist(), groups[1:].tolist(), strict=True):
+            if a == b:
+                continue
+            to_end = end[a:b] == word_end[node[a:b]]
+            value = ways[a:b] + np.where(to_end, 0.0, sums[end[a:b]])
+            starts = new[g:h] - a
+            most = np.maximum.reduceat(value, starts)
+            most[most == -np.inf] = 0.0
+            sizes = np.diff(np.append(starts, b - a))
+            with np.errstate(divide="ignore"):
+                total = most + np.log(np.add.reduceat(np.exp(value - np.repeat(most, sizes)), starts))
+            sums[node[a + starts]] = total
+            ways[a:b] = np.where(value > -np.inf, value - np.repeat(np.where(total > -np.inf, total, 0.0), sizes), -np.inf)
+        out = np.empty(len(order))
+        out[order] = ways
+        return out
 
     def draw(self, nodes: np.ndarray, noise: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """A path from each node to the end of its word, by the shares: arcs, and for each the index of its start in ``nodes``."""
