@@ -3,8 +3,8 @@
 The words of the licence notices below are indexed with the places where they
 stand. Of a file, only words that few notices share (those of high inverse
 document frequency) are looked up; a notice is a candidate where several of its
-words stand at the right distance from each other, and it counts once its key
-phrase is found word for word at that place.
+words stand at the right distance from each other, or one that no other licence has,
+and it counts once its key phrase is found word for word at that place.
 """
 
 from __future__ import annotations
@@ -21,24 +21,39 @@ from reviewhouse.llm.words import PUNCTUATION, Words, pieces, words_of
 # Phrases that are reported wherever their words stand in a row, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Notices as they stand in files: label, key phrase, text.
+# Notices and headings as they stand in files: label, key phrase, text.
 NOTICES = [
     ("mit", "mit license", "released under the mit license"),
+    ("mit", "mit license", "licensed under the mit license"),
+    ("mit", "the mit license mit", "the mit license mit copyright"),
     ("mit", "permission is hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("apache-2", "apache license version 2 0", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
+    ("apache-2", "apache license version 2 0", "apache license version 2 0 january 2004"),
+    ("apache-2", "apache license 2 0", "apache license 2 0"),
+    ("apache-2", "apache 2 0 license", "licensed under the apache 2 0 license"),
     ("gpl-2", "general public license version 2", "under the terms of the gnu general public license version 2 as published by the free software foundation"),
+    ("gpl-2", "either version 2 of the license", "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version"),
     ("gpl-3", "general public license version 3", "this work is licensed under the gnu general public license version 3"),
+    ("gpl-3", "either version 3 of the license", "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version"),
     ("lgpl", "lesser general public license", "under the terms of the gnu lesser general public license as published by the free software foundation"),
     ("mpl-2", "mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-2", "mozilla public license version 2 0", "mozilla public license version 2 0"),
+    ("mpl-2", "mozilla public license 2 0", "mozilla public license 2 0"),
     ("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("bsd", "bsd 3 clause", "bsd 3 clause license"),
+    ("bsd", "3 clause bsd license", "licensed under the 3 clause bsd license"),
+    ("bsd", "bsd 2 clause", "bsd 2 clause license"),
+    ("bsd", "2 clause bsd license", "licensed under the 2 clause bsd license"),
     ("isc", "permission to use copy modify and or distribute this software", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc", "isc license", "licensed under the isc license"),
     ("unlicense", "released into the public domain", "this is free and unencumbered software released into the public domain"),
     ("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
     ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
+    ("cc0", "cc0 1 0", "cc0 1 0 universal"),
 ]
 
 RARE_SHARE = 0.25  # a word is looked up when at most this share of the notices has it
-LEAST_MATCHES = 2  # rare words of a notice that must stand at the right distance
+LEAST_MATCHES = 2  # rare words of a notice that must stand at the right distance, unless one belongs to a single licence
 
 RESULT = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
 RESULT_NAMES = [x.split()[0] for x in RESULT.split(", ")]
@@ -61,8 +76,12 @@ class NoticeIndex:
         self.words = np.array([p[0] for p in postings], np.uint64)
         self.notice = np.array([p[1] for p in postings], np.int64)
         self.place = np.array([p[2] for p in postings], np.int64)
-        # A notice of few rare words needs them all.
+        # A notice of few rare words needs them all. A word of one licence alone counts for as many.
         self.needed = np.minimum(LEAST_MATCHES, np.bincount(self.notice, minlength=len(notices)))
+        licences: dict[int, set[str]] = {}
+        for word, k, _ in postings:
+            licences.setdefault(word, set()).add(self.labels[k])
+        self.weight = np.array([LEAST_MATCHES if len(licences[p[0]]) == 1 else 1 for p in postings], np.int64)
 
     def matches(self, words: Words) -> list[tuple[int, int, float]]:
         """(text, notice, share of the notice's words found in place) for every notice found."""
@@ -72,7 +91,8 @@ class NoticeIndex:
         posting = np.repeat(low[at] - np.cumsum(times) + times, times) + np.arange(times.sum())
         begin = np.repeat(at, times) - self.place[posting]  # where the notice would begin
         text = np.searchsorted(words.first, np.repeat(at, times), "right") - 1
-        places, votes = np.unique(np.stack([text, self.notice[posting], begin]), axis=1, return_counts=True)
+        places, place = np.unique(np.stack([text, self.notice[posting], begin]), axis=1, return_inverse=True)
+        votes = np.bincount(place.ravel(), self.weight[posting], places.shape[1])
         found = []
         for (text, notice, begin), n in zip(places.T.tolist(), votes.tolist(), strict=True):
             if n < self.needed[notice]:

@@ -20,21 +20,23 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewhouse.llm.frames import read_table, without
 from reviewhouse.llm.words import pieces
 
-# Comments, elements whose content is no text, tags (quoted values may hold ">"), and text.
-TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|head|select|textarea|iframe|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)",
-    re.S | re.I,
-)
+# Comments, tags (quoted values may hold ">"), and text.
+TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)", re.S)
+# Elements whose content is no text of the page, as far as they are closed.
+NO_TEXT = set("script style noscript template svg math title select textarea iframe object".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
 FURNITURE = set("nav aside footer form dialog menu button fieldset".split())
-NAMED = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|newsletter|subscribe|signup|login|search|sidebar|side|menu|nav\w*|breadcrumbs?|toolbar|related|recommend\w*|share|sharing|social|comments?|disqus|repl(?:y|ies)|responses?|footer|masthead|widget|complementary|contentinfo)(?![a-z])",
-    re.I,
-)
+NAMED = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
+
+# Names of what is no part of an article, also when an article lies in it, ...
+ASIDES = set("ad ads advert adverts advertisement advertising sponsor sponsored promo promoted promotion related recommended recommendations comment comments disqus reply replies responses".split())
+# ... and of what surrounds articles, which layouts also give to wrappers of the whole page.
+SURROUNDINGS = set("banner cookie cookies consent gdpr notice notices alert popup modal newsletter subscribe signup login search sidebar side menu nav navbar navigation breadcrumb breadcrumbs toolbar share sharing social footer masthead widget widgets complementary contentinfo".split())
+# Words that go with these. A name with any other word, such as side-effects or has-sidebar, speaks of something else.
+NEUTRAL = set("area bar block body bottom box button buttons center column container content count footer form group header icon inner item items label left link links list main mobile outer page panel post primary right row secondary section site slot text thread title top unit wrap wrapper".split())
 
 # A small labelled table, made up for training: pages as parts in order, with 1 for main text and 0 for the rest.
 LABELLED = [
@@ -64,6 +66,22 @@ LABELLED = [
         (1, "<article><p>Snow fell on the pass.</p><p><a href=/k>Karl</a></p><p>Done.</p></article>"),
         (0, "<ul><li><a href=/1>Older</a></li><li><a href=/2>Newer</a></li></ul>"),
     ],
+    [
+        (0, "<div class=cookie-notice><p>We and our partners store small files on your device to measure visits, and you can change your choice at any time in the settings.</p></div><p><a href=/>Home</a></p>"),
+        (1, "<h1>Notes</h1><p>Plant beans in May.</p><p>Water them well.</p><p>Pick them in August.</p><p>Enjoy!</p>"),
+        (0, "<aside><p>Our gardener answers your questions every Friday from nine to twelve, by telephone or in the shop.</p></aside><div class=footer>Green Shop</div>"),
+    ],
+    [(1, "<p>It works.</p><p>This page is empty so far.</p><p>Come back soon.</p>")],
+    [(1, "<div>One line only</div>")],
+    [
+        (0, "<ul><li><a href=/1>Poems</a></li><li><a href=/2>Letters</a></li></ul>"),
+        (1, "<div><p>The moon is up.</p><p>The lake is still.</p><p>No boat, no bird.</p><p>Good night.</p></div>"),
+        (0, "<div class=related><p>You may also want to read the long letter that the poet wrote to her brother in winter.</p></div>"),
+    ],
+    [
+        (1, "<h2>Opening hours</h2><p>Monday to Friday, nine to five.</p><ul><li>Closed on holidays</li><li>Open late in June</li></ul><p>Ring the bell.</p>"),
+        (0, "<p><a href=/a>About us</a></p><p><a href=/b>Jobs</a></p><div id=newsletter>Get our letter with news from the museum and its friends once a month, free of charge.</div>"),
+    ],
     [
         (1, "<p>The last bus to the valley leaves at nine, and in winter it waits for the evening train from the city.</p>"),
         (0, "<p><a href=/t>Timetable</a></p><p>Page 3</p><p><a href=/u>Fares</a></p>"),
@@ -81,10 +99,54 @@ class Block:
     furniture: bool
 
 
+@dataclass(frozen=True)
+class Place:
+    """What the open elements tell about a place in the page."""
+
+    article: bool = False
+    furniture: bool = False  # by an element that is no part of an article
+    aside: bool = False  # by the name of one
+    surrounding: bool = False  # by a name that may also be that of a wrapper
+
+    def inside(self, tag: str, names: list[str]) -> Place:
+        kinds = {kind for name in names for kind in [name_kind(name)]}
+        own = tag in FURNITURE or (tag == "header" and not self.article)
+        if tag in ARTICLE:
+            return Place(True, self.furniture, (self.aside and tag != "main") or "aside" in kinds, False)
+        if tag in ("html", "head", "body"):
+            return self
+        return Place(self.article, self.furniture or own, self.aside or "aside" in kinds, self.surrounding or "surrounding" in kinds)
+
+
+def name_kind(name: str) -> str | None:
+    """Whether a class or id names an ``aside`` or a ``surrounding`` part of a page."""
+    words = [w.lower() for w in NAME_PARTS.findall(name)]
+    if any(len(w) > 1 and w not in ASIDES and w not in SURROUNDINGS and w not in NEUTRAL for w in words):
+        return None
+    return "aside" if ASIDES.intersection(words) else "surrounding" if SURROUNDINGS.intersection(words) else None
+
+
+def tokens_of(page: str) -> Iterator[re.Match]:
+    """Tags and texts of a page without elements that hold no text."""
+    at, unclosed = 0, set()
+    while token := TOKENS.match(page, at):
+        at = token.end()
+        name = (token[2] or "").lower()
+        if name in NO_TEXT and not token[1] and not token[3].endswith("/") and name not in unclosed:
+            end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+            if end:
+                at = end.end()
+                continue
+            unclosed.add(name)  # none further on is closed either
+            if name in ("script", "style"):
+                return
+        yield token
+
+
 def blocks_of(page: str) -> list[Block]:
     """Text blocks of a page in order, with character references decoded and white space made single."""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, bool, bool]] = []
+    open_tags: list[tuple[str, Place]] = [("", Place())]
     parts: list[tuple[str, bool]] = []
     start, in_link = 0, 0
 
@@ -92,12 +154,12 @@ def blocks_of(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(t for t, _ in parts)).split())
         if text:
             linked = sum(len(t.split()) for t, link in parts if link)
-            article, furniture = open_tags[-1][1:] if open_tags else (False, False)
-            blocks.append(Block(text, start, len(text.split()), linked, article, furniture))
+            place = open_tags[-1][1]
+            blocks.append(Block(text, start, len(text.split()), linked, place.article, place.furniture or place.aside or place.surrounding))
         parts.clear()
 
-    for token in TOKENS.finditer(page):
-        _, end, name, attributes, text = token.groups()
+    for token in tokens_of(page):
+        end, name, attributes, text = token.groups()
         if text is not None:
             if not parts:
                 start = token.start()
@@ -108,24 +170,23 @@ def blocks_of(page: str) -> list[Block]:
         name = name.lower()
         if name == "a":
             in_link = 0 if end else 1
-        named = [] if end or not attributes else NAMED.findall(attributes)
-        inline = name in INLINE and not (named and name == "span" and FURNITURE_NAMES.search(" ".join(named)))
-        if inline and not (end and open_tags and open_tags[-1][0] == name):
+        names = [] if end or not attributes else " ".join("".join(found) for found in NAMED.findall(attributes)).split()
+        inline = name in INLINE and not (name == "span" and any(name_kind(n) for n in names))
+        if inline and not (end and open_tags[-1][0] == name):
             continue
         close()
-        if name in VOID:
+        if name in VOID or (attributes.endswith("/") and name in NO_TEXT):
             continue
         if end:
             # Close the nearest such element and what was left open in it; ignore an end without a start.
-            for i in range(len(open_tags) - 1, -1, -1):
+            for i in range(len(open_tags) - 1, 0, -1):
                 if open_tags[i][0] == name:
                     del open_tags[i:]
                     break
-        elif name != "p":  # paragraphs are often left open
-            article, furniture = open_tags[-1][1:] if open_tags else (False, False)
-            if name not in ("html", "body", *ARTICLE):
-                furniture |= name in FURNITURE or (name == "header" and not article) or any(FURNITURE_NAMES.search(x) for x in named)
-            open_tags.append((name, article or name in ARTICLE, furniture))
+        elif name != "p" or names:  # paragraphs are often left open
+            if name == "p" and open_tags[-1][0] == "p":
+                open_tags.pop()
+            open_tags.append((name, open_tags[-1][1].inside(name, names)))
     close()
     return blocks
 

@@ -189,6 +189,48 @@ def test_licences(spark, nothing):
     assert licenses.scan_licenses(nothing).count() == 0
 
 
+@pytest.mark.parametrize(("text", "labels"), [
+    ("Licensed under the MIT License", "mit"),
+    ("The MIT License (MIT)\n\nCopyright (c) 2020 A. Person", "mit"),
+    ("Apache License 2.0", "apache-2"),
+    ("Licensed under the Apache License, Version 2.0 (the \"License\")", "apache-2"),
+    ("Mozilla Public License 2.0", "mpl-2"),
+    ("BSD 3-Clause License", "bsd"),
+    ("you can redistribute it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.", "gpl,gpl-2"),
+    ("Students of MIT, the Apache helicopter, a Mozilla browser and BSD sockets need a license.", ""),
+    ("The software foundation released version 2 of the terms for the public.", ""),
+])
+def test_usual_notices(spark, text, labels):
+    docs = spark.createDataFrame([(1, text), (2, "One more. " + text + "\nAnd on.")], "doc_id long, text string")
+    assert {r.labels for r in licenses.scan_licenses(docs).collect()} == {labels}
+
+
+ARTICLE = "<article><h1>Tides</h1><p>Body text of the article.</p></article>"
+LONG = "We and our partners store small files on your device to measure how often our pages are read."
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ("<html><head><title>x</title><body>" + ARTICLE, "Tides Body text of the article."),
+    ("<svg/>" + ARTICLE, "Tides Body text of the article."),
+    ("<object data=x>" + ARTICLE, "Tides Body text of the article."),
+    ("<div class='layout has-sidebar'>" + ARTICLE + "</div>", "Tides Body text of the article."),
+    ("<div class=sidebar>" + ARTICLE + "</div>", "Tides Body text of the article."),
+    ("<article><p>One two.</p><section class='side-effects'><p>Three four.</p></section></article>", "One two. Three four."),
+    ("<p>Short one.</p><p>Short two.</p><p>Three.</p>", "Short one. Short two. Three."),
+    (f"<div class=cookie-notice>{LONG}</div><p>Short text here.</p><aside>{LONG}</aside>", "Short text here."),
+    ("<section id=comments><article class=comment>I liked it.</article></section>" + ARTICLE, "Tides Body text of the article."),
+    ("<div class=related><article>Another story</article></div>" + ARTICLE, "Tides Body text of the article."),
+    ("<article><p>One <b>two.</p></article><footer>Our address</footer>", "One two."),
+    ("<nav><a href=/>Home</a></nav>", ""),
+])
+def test_main_text_of_unlike_pages(page, text):
+    assert page_text.main_text(page, page_text.train()) == text
+
+
+def test_no_pages(spark):
+    assert page_text.extract_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
 def test_main_text(spark):
     page = "<html><head><title>T</title></head><body><nav><a href='/'>Home</a></nav><article><h1>A &amp; B</h1><p>One\n  two<p><b>th</b>ree</p><div class=comments><p>I liked this very long article about things a lot.</p></div></article><div id='cookie-notice'>We use cookies on this site for many reasons.</div><script>x('<p>')</script><footer>end</footer>"
     found = page_text.extract_text(spark.createDataFrame([(1, page, "x"), (2, None, "x"), (3, "", "x"), (4, "a < b <", "x")], "page_id long, html string, text string"))
