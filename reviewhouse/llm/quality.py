@@ -19,16 +19,17 @@ WINDOW = 8  # words in a window that counts as repeated text
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-# Share: the least distance from the median that is ever called unusual.
+# Share: what is counted, of how many, and how many more than usual prove that it is no accident.
 SHARES = {
-    "symbol_share": 0.05,
-    "capital_share": 0.25,
-    "mark_share": 0.08,
-    "dup_line_share": 0.5,
-    "repeat_share": 0.3,
+    "symbol_share": ("n_symbols", "word_chars", 20),
+    "capital_share": ("n_capitals", "word_chars", 20),
+    "mark_share": ("n_marks", "word_chars", 20),
+    "dup_line_share": ("n_dup_lines", "n_lines", 20),
+    "repeat_share": ("n_repeat_words", "n_words", 20 * WINDOW),
 }
-SPREADS = 4.0  # a share is unusual beyond the median plus so many upper quartile distances
-LEAST_GROUP = 200  # smaller (lang, source) groups use the thresholds of the language
+USUAL = 0.8  # part of a group's documents whose shares are taken as usual
+SPREADS = 6.0  # beyond them, a share is unusual after so many distances from the median
+GROUP_WEIGHT = 20  # a (lang, source) group of so many documents counts as much as its whole language
 SKETCH_SIZE = 1000  # rank error of about 0.2 %
 
 SYMBOLS = r"#*$%&|<>"
@@ -98,11 +99,7 @@ def with_stats(docs: DataFrame) -> DataFrame:
     share = lambda part, whole: F.coalesce(F.col(part) / F.nullif(F.col(whole), F.lit(0)), F.lit(0.0))
     return out.withColumns(
         {
-            "symbol_share": share("n_symbols", "word_chars"),
-            "capital_share": share("n_capitals", "word_chars"),
-            "mark_share": share("n_marks", "word_chars"),
-            "dup_line_share": share("n_dup_lines", "n_lines"),
-            "repeat_share": share("n_repeat_words", "n_words"),
+            **{name: share(part, whole) for name, (part, whole, _) in SHARES.items()},
             "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
         }
     )
@@ -111,6 +108,8 @@ def with_stats(docs: DataFrame) -> DataFrame:
 def fit_thresholds(stats: DataFrame) -> DataFrame:
     """One row for each (lang, source): the largest usual value of each share, and the rows seen.
 
+    Usual is what four of five documents have, and six times further than these reach from the median.
+
     Sketches are built inside the tasks that read the documents and merged, so a source that holds a
     third of all rows is one small sketch for each task. Documents that fail the base rules do not count.
     """
@@ -122,9 +121,13 @@ def fit_thresholds(stats: DataFrame) -> DataFrame:
     joined = sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
 
     def limit(name: str) -> Column:
-        sketch = F.when(F.col("rows") >= LEAST_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        at = lambda rank: F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
-        return at(0.5) + F.greatest(F.lit(SHARES[name]), SPREADS * (at(0.75) - at(0.5)))
+        def of(sketch: str) -> Column:
+            at = lambda rank: F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(rank))
+            return at(USUAL) + SPREADS * (at(USUAL) - at(0.5))
+
+        # The fewer documents a group has, the more its language counts.
+        own = F.col("rows") / (F.col("rows") + GROUP_WEIGHT)
+        return own * of(name) + (1 - own) * of(f"all_{name}")
 
     return joined.select("lang", "source", "rows", *[limit(s).alias(f"max_{s}") for s in SHARES])
 
@@ -133,15 +136,15 @@ def apply_rules(stats: DataFrame) -> DataFrame:
     """Rows of ``with_stats`` with their counts, ``base_failed`` and ``kept``.
 
     A document is kept unless it has fewer than 20 words, repeats itself in over 30 % of its words, or has
-    a share above the threshold of its language and source. Null languages and sources are groups of their own.
+    far more of something than the threshold of its language and source allows for its length. Null languages and sources are groups of their own.
     """
     limits = [f"max_{s}" for s in SHARES]
     stats = stored(without(stats, "kept", *limits), "text-stats")
     thresholds = stored(fit_thresholds(stats), "thresholds").select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *limits)
     joined = stats.join(thresholds, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
     usual = F.lit(True)
-    for s in SHARES:
-        usual &= F.coalesce(F.col(s) <= F.col(f"max_{s}"), F.lit(True))
+    for s, (part, whole, proof) in SHARES.items():
+        usual &= F.coalesce(F.col(part) <= F.col(f"max_{s}") * F.col(whole) + proof, F.lit(True))
     return joined.withColumn("kept", ~F.col("base_failed") & usual).drop("_lang", "_source", *limits)
 
 

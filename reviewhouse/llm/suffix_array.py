@@ -13,26 +13,27 @@ def suffix_array(text: bytes) -> list[int]:
     and what its pointers lead to, at the front of their groups.
     """
     n = len(text)
-    # A group is named by its first place in the final order, so names compare as groups do.
-    sizes = [0] * 257
+    # The members of a group stand side by side in ``row``, and a group is named by its first place there.
+    # That is also its first place in the final order, so names compare as groups do.
+    begin = [0] * 257
     for c in text:
-        sizes[c + 1] += 1
+        begin[c + 1] += 1
     for c in range(256):
-        sizes[c + 1] += sizes[c]
-    group = [sizes[c] for c in text]
-    members: dict[int, list[int]] = {}
+        begin[c + 1] += begin[c]
+    group = [begin[c] for c in text]
+    size = [0] * n
+    row, place_of = [0] * n, [0] * n
     for i, g in enumerate(group):
-        members.setdefault(g, []).append(i)
+        place_of[i] = g + size[g]
+        row[place_of[i]] = i
+        size[g] += 1
     smaller = [-1] * n
-    names = [-1, *sorted(members), n]
-    below = dict(zip(names[1:], names, strict=False))  # the next smaller group
-    above = dict(zip(names, names[1:], strict=False))
 
-    g = below[n]
-    while g >= 0:
-        current = members[g]
+    end = n
+    while end:
+        g = group[row[end - 1]]
         times: dict[int, int] = {}
-        for i in current:
+        for i in sorted(row[g:end]):  # pointers of earlier members are followed
             j = i - 1
             while j >= 0 and group[j] >= g:
                 j = smaller[j]
@@ -40,25 +41,26 @@ def suffix_array(text: bytes) -> list[int]:
             if j >= 0:
                 times[j] = times.get(j, 0) + 1
         moves: dict[tuple[int, int], list[int]] = {}
-        for j in sorted(times):
-            moves.setdefault((times[j], group[j]), []).append(j)
+        for j, n_times in times.items():
+            moves.setdefault((n_times, group[j]), []).append(j)
         for key in sorted(moves, reverse=True):
             old, moved = key[1], moves[key]
-            rest = members[old]
-            if len(moved) == len(rest):
+            if len(moved) == size[old]:
                 continue
-            gone = set(moved)
-            members[old] = [i for i in rest if i not in gone]
-            new = old + len(members[old])
-            members[new] = moved
-            for i in moved:
-                group[i] = new
-            over = above[old]
-            above[old], above[new], below[over], below[new] = new, over, new, old
+            # What moves trades places with the last ones that stay.
+            new = old + size[old]
+            for j in moved:
+                new -= 1
+                other, at = row[new], place_of[j]
+                row[new], row[at] = j, other
+                place_of[j], place_of[other] = new, at
+            for j in moved:
+                group[j] = new
+            size[old] -= len(moved)
+            size[new] = len(moved)
+        end = g
 
-        g = below[g]
-
-    free = {g: g for g in members}
+    free = list(range(n))
     order = [-1] * n
     placed = [False] * n
 

@@ -130,7 +130,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
         return _batched(((x,) for x in frames), pa.schema({"frame": pa.binary()}), lambda row: len(row[0]))
 
     frames = with_record_types(pages).select(*RECORD.names).mapInArrow(packed, "frame binary")
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME).text(path)
+    # An archive must not be cut, whatever the session limits files to: only its beginning holds the dictionary.
+    frames.select(F.col("frame").cast("string")).write.options(lineSep=EMPTY_FRAME, maxRecordsPerFile=0).text(path)
 
 
 def _parsed(data: bytes) -> Iterator[tuple]:

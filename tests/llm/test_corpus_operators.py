@@ -124,6 +124,16 @@ def test_quality_counts(docs, nothing):
     assert quality.apply_rules(quality.with_stats(nothing)).count() == 0
 
 
+def test_thresholds_follow_the_source(spark):
+    # Code has many symbols everywhere, news have none; one text of each kind stands in both sources.
+    code = lambda seed: " ".join(w + ("|$" if k % 4 == 0 else "") for k, w in enumerate(prose(150, seed).split()))
+    rows = [(k, code(k), "en", "code") for k in range(300)] + [(1000 + k, prose(150, k), "en", "news") for k in range(300)]
+    rows += [(1, code(7000), "en", "news"), (2, prose(150, 7001), "en", "code"), (3, code(7002), None, None), (4, prose(150, 7003).upper(), "en", "news")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    verdicts = quality.apply_rules(quality.with_stats(docs)).groupBy("source", "kept").count().collect()
+    assert {(r["source"], r["kept"]): r["count"] for r in verdicts} == {("code", True): 301, ("news", True): 300, ("news", False): 2, (None, True): 1}
+
+
 def test_repeated_lines_go(spark, nothing):
     shared = "\n".join(prose(6, k) for k in range(40))
     rows = [(1, shared), (2, "new line on top\n" + shared), (3, "only this\nand that"), (4, None), (5, ""), (3, "only this\nand that")]
@@ -175,6 +185,12 @@ def test_archives_round_trip(spark, tmp_path):
         assert (found[k].record_type, found[k].refers_to) == (("revisit", 0) if again else ("response", None))
         assert found[k].payload == (None if again else payload)
         assert (found[k].payload_bytes, found[k].payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 7)
+    try:
+        warc.write_archives(pages.coalesce(1), str(tmp_path / "c"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert warc.read_archives(spark, str(tmp_path / "c")).count() == len(rows)
     warc.write_archives(pages.limit(0), str(tmp_path / "b"))
     assert warc.read_archives(spark, str(tmp_path / "b")).count() == 0
 
