@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,8 @@ class Anchors:
         new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (text[starts][1:] != text[starts][:-1])])[: len(place)])
         self.first, self.text = starts[new], text[starts[new]]
         self.last = starts[np.concatenate([new[1:] - 1, [len(starts) - 1]])[: len(new)]]
-        self.keys, self.place = hashes[place[new]], place[new]
+        # 48 bits are enough to find fellows, as their bytes are compared in the end, and travel lighter.
+        self.keys, self.place = hashes[place[new]] >> np.uint64(16), place[new]
 
 
 def _blocks(column: pa.ChunkedArray) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -114,8 +116,8 @@ def _shared_keys(blocks: DataFrame) -> DataFrame:
     return blocks.mapInArrow(keys, schema).repartition("key").sortWithinPartitions("key").mapInArrow(several, schema)
 
 
-SPANS = pa.schema({"key": pa.int64(), "id": pa.int64(), "block": pa.int64(), "row": pa.int32(), "start": pa.int64(), "windows": pa.int32(), "anchor": pa.int32(), "content": pa.int64(), "bytes": pa.binary()})
-SPANS_SQL = "key long, id long, block long, row int, start long, windows int, anchor int, content long, bytes binary"
+SPANS = pa.schema({"key": pa.int64(), "id": pa.int64(), "block": pa.int64(), "row": pa.int32(), "start": pa.int64(), "windows": pa.int32(), "anchor": pa.int32(), "bytes": pa.binary()})
+SPANS_SQL = "key long, id long, block long, row int, start long, windows int, anchor int, bytes binary"
 
 
 def _occurrences(held: pa.Table, shared: pa.Table, common_from: int) -> pa.Table:
@@ -141,26 +143,30 @@ def _occurrences(held: pa.Table, shared: pa.Table, common_from: int) -> pa.Table
         use &= ~common
         data, begin = anchors.data.tobytes(), anchors.at[anchors.text]
 
-        def table(keys, text, start, windows, anchor, content, strings, row=row, ids=ids):
-            return pa.table([pa.array(keys), pa.array(ids[text]), pa.array(np.full(len(text), block)), pa.array((row + text).astype(np.int32)), pa.array(start), pa.array(windows.astype(np.int32)), pa.array(anchor.astype(np.int32)), pa.array(content), strings], schema=SPANS)
+        def table(keys, text, start, windows, anchor, strings, row=row, ids=ids):
+            return pa.table([pa.array(keys), pa.array(ids[text]), pa.array(np.full(len(text), block)), pa.array((row + text).astype(np.int32)), pa.array(start), pa.array(windows.astype(np.int32)), pa.array(anchor.astype(np.int32)), strings], schema=SPANS)
 
         first, last = anchors.first[use], anchors.last[use]
         strings = [data[a : b + WINDOW] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
-        content = _content(anchors.data, first, last + WINDOW)
-        out.append(table(keys[use], anchors.text[use], first - begin[use], last - first + 1, anchors.place[use] - first, content, pa.array(strings, pa.binary())))
+        out.append(table(keys[use], anchors.text[use], first - begin[use], last - first + 1, anchors.place[use] - first, pa.array(strings, pa.binary())))
         if common.any():
             windows = (anchors.last - anchors.first + 1)[common]
             text = np.repeat(anchors.text[common], windows)
             start = np.repeat(anchors.first[common] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
             hashes = _rolled(anchors.data, WINDOW)[start].view(np.int64)
-            out.append(table(hashes, text, start - anchors.at[text], np.ones(len(text)), np.zeros(len(text)), np.zeros(len(text), np.int64), pa.nulls(len(text), pa.binary())))
+            out.append(table(hashes, text, start - anchors.at[text], np.ones(len(text)), np.zeros(len(text)), pa.nulls(len(text), pa.binary())))
     return pa.concat_tables(out) if out else SPANS.empty_table()
 
 
-def _content(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def _contents(strings: pa.ChunkedArray) -> np.ndarray:
+    """A hash of each string; a null is empty."""
+    strings = pc.fill_null(pa.concat_arrays(strings.chunks).cast(pa.large_binary()), b"")
+    _, offsets, data = strings.buffers()
+    at = np.frombuffer(offsets, np.int64, len(strings) + 1, strings.offset * 8)
+    data, at = np.frombuffer(data or b"", np.uint8)[at[0] : at[-1]], at - at[0]
     up, down = words.powers_up_to(len(data) + 1)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTES[data] * up[: len(data)], dtype=np.uint64)])
-    return words.mixed((total[end] - total[start]) * down[start]).view(np.int64)
+    return words.mixed((total[at[1:]] - total[at[:-1]]) * down[at[:-1]])
 
 
 def _first_documents(strings: list[bytes], ids: list[int]) -> list[list[int]]:
@@ -210,7 +216,8 @@ def _alike_around(anchors: dict[bytes, int]) -> list[bytes]:
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of windows sorted by key and id: the stretches of bytes that a smaller id has as well."""
     for table in words.runs(batches, "key"):
-        key, ids, row, block, start, windows, anchor, content = (table.column(c).to_numpy() for c in ("key", "id", "row", "block", "start", "windows", "anchor", "content"))
+        key, ids, row, block, start, windows, anchor = (table.column(c).to_numpy() for c in ("key", "id", "row", "block", "start", "windows", "anchor"))
+        content = _contents(table.column("bytes"))
         begins = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         length = np.diff(np.append(begins, len(key)))
         alike = np.minimum.reduceat(content, begins) == np.maximum.reduceat(content, begins)
