@@ -25,7 +25,7 @@ from reviewhouse.llm.words import pieces
 
 MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
-HELD_ARCS = 1 << 21  # of words that a task remembers before it starts afresh
+BATCH_BYTES = 1 << 19  # of text whose words share a lattice
 SHARPNESS = 0.5  # power of the pieces' estimated frequencies; 0 makes all segmentations alike
 
 
@@ -57,13 +57,7 @@ class Lattice:
         self.steps = np.array(sorted(steps), np.int64)
         self.after = np.array([steps[k] for k in self.steps.tolist()], np.int64)
         self.ends = np.array(ends)  # the piece that ends at each node, or -1
-        self.forget()
-
-    def forget(self) -> None:
-        self.start: dict[bytes, int] = {}  # of each word, its first node
-        self.first = np.zeros(1, np.int64)
-        self.piece, self.node, self.following = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.share = self.log_share = self.log_rest = self.rising = np.zeros(0)
+        self.load([])
 
     def _words(self, ids: np.ndarray) -> list[bytes]:
         """The usual pieces of each word, as bytes."""
@@ -73,19 +67,17 @@ class Lattice:
         return [raw[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
     def load(self, texts: list[np.ndarray]) -> None:
-        """Make sure that the lattice has all words in these texts; those of earlier ones stay while there is room."""
-        if len(self.piece) > HELD_ARCS:
-            self.forget()
-        new = [w for w in dict.fromkeys(w for ids in texts if len(ids) for w in self._words(ids.astype(np.int32))) if w not in self.start]
+        """Build the lattice of all words in these texts, in place of those before."""
+        self.start: dict[bytes, int] = {}  # of each word, its first node
+        new = list(dict.fromkeys(w for ids in texts if len(ids) for w in self._words(ids.astype(np.int32))))
         if not new:
             return
-        base = len(self.first) - 1
         pieces = [np.frombuffer(word, np.int32) for word in new]
         fixed = np.array([self.fixed[ids[0]] for ids in pieces])
         names = ["\0" if f else "".join([self.names[i] for i in ids]) for f, ids in zip(fixed.tolist(), pieces, strict=True)]
         size = np.array([len(name) for name in names])
         begin = np.cumsum(size) - size
-        self.start.update(zip(new, (base + begin).tolist(), strict=True))
+        self.start.update(zip(new, begin.tolist(), strict=True))
         node, piece, end = self._fits(np.frombuffer("".join(names).encode("utf-32-le"), np.uint32), np.repeat(begin + size, size))
         # What is written as bytes, and control pieces, have one way.
         node, piece, end = np.concatenate([node, begin[fixed]]), np.concatenate([piece, [ids[0] for f, ids in zip(fixed.tolist(), pieces, strict=True) if f]]).astype(np.int64), np.concatenate([end, begin[fixed] + 1])
@@ -99,17 +91,12 @@ class Lattice:
         share, upto = np.exp(log_share), np.cumsum(many)
         total = np.concatenate([[0.0], np.cumsum(share)])
         # Rising over all arcs of all nodes: a draw is a search for node number + uniform value.
-        rising = base + node + np.minimum(total[1:] - total[(upto - many)[node]], 1.0)
-        rising[upto[many > 0] - 1] = base + np.flatnonzero(many) + 1.0
+        self.rising = node + np.minimum(total[1:] - total[(upto - many)[node]], 1.0)
+        self.rising[upto[many > 0] - 1] = np.flatnonzero(many) + 1.0
         with np.errstate(divide="ignore"):
-            log_rest = np.log(np.maximum(1 - share, 0) * (many[node] > 1))
-        add = lambda name, values: setattr(self, name, np.concatenate([getattr(self, name), values]))
-        add("first", len(self.piece) + upto)
-        add("piece", piece.astype(np.int32))
-        add("node", base + node)
-        add("following", np.where(last[end], -1, base + end))
-        for name, values in (("share", share), ("log_share", log_share), ("log_rest", log_rest), ("rising", rising)):
-            add(name, values)
+            self.log_rest = np.log(np.maximum(1 - share, 0) * (many[node] > 1))
+        self.first, self.piece, self.node, self.following = np.append(0, upto), piece.astype(np.int32), node, np.where(last[end], -1, end)
+        self.share, self.log_share = share, log_share
 
     def _fits(self, text: np.ndarray, word_end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every piece at every place where it fits: where it begins, the piece, and where it ends.
@@ -273,7 +260,7 @@ def encode_texts(docs: DataFrame, model_file: str, k: int = SAMPLES, seed: int =
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sentencepiece.SentencePieceProcessor(model_proto=content)
         lattice = Lattice(model)
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", BATCH_BYTES):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ids = token_ids(model, texts)
             lattice.load(ids)
