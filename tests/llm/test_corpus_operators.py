@@ -272,17 +272,19 @@ def test_language_model(docs, nothing):
 
 def test_language_model_uses_all_histories(spark):
     train = ["the cat sat on the mat", "a cat sat by a dog", "rare words stand here once", "the dog sat on a mat", ""]
-    held = ["rare words stand here", "the cat sat on a dog", "unknown cat sat", ""]
+    held = ["rare words stand here", "the cat sat on a dog", "unknown cat sat", "", " ".join(["the cat sat on a dog by the mat"] * 40)]
     tokens = lambda text: ["<s>", *text.split(), "</s>"]
     counts = Counter(tuple(t[i : i + n]) for t in map(tokens, train) for n in (1, 2, 3) for i in range(len(t) - n + 1))
-    followers = Counter(g[:-1] for g in counts if len(g) > 1)
     known = {g: n for g, n in counts.items() if len(g) == 1 and g != ("<s>",)}
 
     def chance(history, word):
         if not history:
             return (known.get((word,), 0) + 1) / (sum(known.values()) + len(known) + 1)
         low = chance(history[1:], word)
-        return (max(counts[(*history, word)] - 0.75, 0) + 0.75 * followers[history] * low) / counts[history] if counts[history] else low
+        if not counts[history]:
+            return low
+        fails = language_model.FAIL_SHARE * counts[history] ** -language_model.FAIL_DECAY
+        return (1 - fails) * counts[(*history, word)] / counts[history] + fails * low
 
     wanted = [sum(math.log10(chance(tuple(t[max(0, i - 2) : i]), t[i])) for i in range(1, len(t))) for t in map(tokens, train + held)]
     rows = [(i, t, i >= len(train)) for i, t in enumerate(train + held)]
