@@ -18,7 +18,7 @@ from reviewhouse.llm.words import pieces
 BLOCK_BYTES = 16 << 20  # of documents in a block
 
 
-def packed(docs: DataFrame) -> DataFrame:
+def packed(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``block`` and ``docs``: an Arrow stream of all columns of ``docs``, compressed, for each block."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,7 +33,7 @@ def packed(docs: DataFrame) -> DataFrame:
         for batch in pieces(batches, "text"):
             held.append(batch)
             size += batch.nbytes
-            if size >= BLOCK_BYTES:
+            if size >= block_bytes:
                 yield row()
                 held, size, n = [], 0, n + 1
         if held:

@@ -30,11 +30,14 @@ from reviewhouse.llm.words import Words, mixed, pieces, words_of
 # On held-out texts this does as well as absolute discounting, which would also need the number of arcs of each state.
 FAIL_SHARE, FAIL_DECAY = 0.75, 0.05
 
-# Keys of single words are odd, those of longer n-grams even.
+# N-grams are known by 56-bit keys, odd for single words and even for longer ones.
+KEY_BITS = 56
+UNUSED = np.uint64(64 - KEY_BITS)
 WORD = np.uint64(1)
-END, START = mixed(np.array([2, 3], np.uint64)) | WORD
+END, START = mixed(np.array([2, 3], np.uint64)) >> UNUSED | WORD
 ROOT = np.uint64(0)
 
+BLOCK_BYTES = 8 << 20  # of documents in a block, whose n-grams take about 30 times as much memory
 SLICE_BYTES = 1 << 20  # of compressed texts for each slice of the hash range
 LANE = 64  # words that are read one after the other; all lanes of a piece advance together
 
@@ -57,7 +60,7 @@ class Ngrams(NamedTuple):
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The words of each text and one end after them; where each text begins."""
-    return np.insert(words.hashes | WORD, words.first[1:], END), words.first + np.arange(len(words.first))
+    return np.insert(words.hashes >> UNUSED | WORD, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
 def _texts(block: bytes) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -68,15 +71,18 @@ def _texts(block: bytes) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarra
 
 def longer(history: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Keys of n-grams that go on with one more word."""
-    return mixed(mixed(history) + word) & ~WORD
+    return mixed(mixed(history) + word) >> UNUSED & ~WORD
 
 
 def _summed(parts: list[Ngrams]) -> Ngrams:
-    keys, n, history, suffix = (np.concatenate(x) for x in zip(*parts, strict=True))
+    # One column after the other, as all of them together are the largest data of a task.
+    column = lambda i: np.concatenate([x[i] for x in parts])
+    keys = column(0)
     order = np.argsort(keys)
     keys = keys[order]
     new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-    return Ngrams(keys[new], np.add.reduceat(n[order], new) if len(new) else n, history[order[new]], suffix[order[new]])
+    keys, n, place = keys[new], column(1)[order], order[new]
+    return Ngrams(keys, np.add.reduceat(n, new) if len(new) else n, column(2)[place], column(3)[place])
 
 
 def block_ngrams(block: bytes) -> Ngrams:
@@ -109,7 +115,7 @@ def _sent(blocks: DataFrame, slices: int) -> DataFrame:
     """The n-grams of each block, cut where slices of the hash range begin."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        begin = np.arange(slices, dtype=np.uint64) * np.uint64((1 << 64) // slices if slices > 1 else 0)
+        begin = np.arange(slices, dtype=np.uint64) * np.uint64((1 << KEY_BITS) // slices)
         for block, docs in (row for b in batches for row in zip(b.column(0), b.column(1), strict=True)):
             ngrams = block_ngrams(docs.as_py())
             cuts = np.append(np.searchsorted(ngrams.keys, begin), len(ngrams.keys))
@@ -218,7 +224,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     probabilities. A null or empty text is its end alone. Rows with the same id are scored one by one.
     An empty table gives an empty result. A text is handled as a whole and needs about 100 bytes of memory a byte.
     """
-    blocks = stored(packed(docs.select("doc_id", "text", "held_out")), "blocks")
+    blocks = stored(packed(docs.select("doc_id", "text", "held_out"), BLOCK_BYTES), "blocks")
     size = blocks.agg(F.sum(F.octet_length("docs"))).first()[0] or 0
 
     # An n-gram is sent once by each block at most, so a frequent one makes no heavy slice.
