@@ -37,7 +37,7 @@ WORD = np.uint64(1)
 END, START = mixed(np.array([2, 3], np.uint64)) >> UNUSED | WORD
 ROOT = np.uint64(0)
 
-BLOCK_BYTES = 8 << 20  # of documents in a block, whose n-grams take about 30 times as much memory
+BLOCK_BYTES = 4 << 20  # of documents in a block; scoring one takes about 240 MB of memory
 SLICE_BYTES = 1 << 20  # of compressed texts for each slice of the hash range
 LANE = 64  # words that are read one after the other; all lanes of a piece advance together
 
