@@ -27,7 +27,7 @@ from reviewhouse.llm.frames import read_table, stored
 from reviewhouse.llm.words import Words, mixed, pieces, words_of
 
 # The share of a state's probability that its failure arc carries: falls slowly with how often the state was seen.
-# On held-out texts this does as well as absolute discounting, which would also need the number of arcs of each state.
+# Both were chosen on held-out texts. Absolute discounting would also need the number of arcs of each state.
 FAIL_SHARE, FAIL_DECAY = 0.75, 0.05
 
 # N-grams are known by 56-bit keys, odd for single words and even for longer ones.
