@@ -45,6 +45,21 @@ def test_pairs_of_active_members(spark, block):
     assert bag(pairs.pairs_with_common_members(rows, "m", "i", block=block).collect()) == bag(wanted)
 
 
+@pytest.mark.parametrize("least", [1, 2, 3, 4])
+def test_most_active_members_make_no_pairs(spark, monkeypatch, least):
+    # Two members have all items; all others have three.
+    links = [(m, f"i{k}") for m in ("all", "too") for k in range(200)] + [(f"m{k}", f"i{(k * j) % 200}") for k in range(50) for j in (1, 2, 3)]
+    made, make = [], pairs._pairs_of_others
+    monkeypatch.setattr(pairs, "_pairs_of_others", lambda *a: made.append(make(*a)) or made[0])
+    found = pairs.pairs_with_common_members(spark.createDataFrame(links, "m string, i string"), "m", "i", least).collect()
+    members = defaultdict(set)
+    for m, i in links:
+        members[i].add(m)
+    common = {(a, b): len(members[a] & members[b]) for a, b in itertools.combinations(sorted(members), 2)}
+    assert {(r["item_a"], r["item_b"]): r["common"] for r in found} == {k: n for k, n in common.items() if n >= least}
+    assert made[0].count() <= max(0, 3 - least) * 200 * 199 // 2 + 50 * 3
+
+
 def test_frequent_sets(spark, sf0001, facts):
     baskets = defaultdict(set)
     for f in facts:
