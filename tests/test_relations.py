@@ -108,6 +108,15 @@ def test_similar_texts(spark):
     assert bag(found) == bag(wanted)
 
 
+def test_texts_with_a_common_start_stay_apart(spark):
+    # Made-up titles: all begin with the same words, and each has a code of its own.
+    texts = [f"Steel Kettle {k * 7919 % 10**4:04}{k * 104729 % 10**6:06}{k * 1299709 % 10**6:06}" for k in range(1000)]
+    rows = spark.createDataFrame([(t,) for t in (*texts, texts[0][:-1] + "x", texts[1][1:])], "text string")
+    assert edit_distance._meeting(rows, 2).distinct().count() < 10_000  # of a million
+    found = {(r["text_a"], r["text_b"]) for r in edit_distance.similar_texts(rows, "text").collect()}
+    assert {(texts[0], texts[0][:-1] + "x"), (texts[1], texts[1][1:])} <= found
+
+
 def test_similar_titles(spark, sf0001):
     titles = sorted({r[0] for r in products.dim_products(spark, sf0001).select("title").collect() if r[0] is not None}, key=str.encode)
     near = [(a, b) for a, b in itertools.combinations(titles, 2) if abs(len(a) - len(b)) <= 2 and sum((Counter(a) - Counter(b)).values()) <= 2 and sum((Counter(b) - Counter(a)).values()) <= 2]
