@@ -8,7 +8,9 @@ from itertools import combinations
 
 import pyarrow.parquet as pq
 
-from reviewhouse.operators.similarity import near_duplicate_pairs
+from pyspark.sql import functions as F
+
+from reviewhouse.operators.similarity import near_duplicate_pairs, text_digest
 from reviewhouse.plans import reviews as rq
 
 
@@ -43,6 +45,11 @@ def test_built_rows(spark):
         assert abs(got[k] - want[k]) < 1e-12
 
 
+def test_digest_takes_32_bytes(spark):
+    rows = spark.createDataFrame([("a",), ("a",), ("b",)], "text string").select(text_digest(F.col("text")).alias("doc"))
+    assert {len(r["doc"]) for r in rows.collect()} == {32} and rows.distinct().count() == 2
+
+
 def test_sample_recall_and_precision(spark):
     from conftest import data_root
 
