@@ -11,21 +11,27 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
+from reviewhouse.functions.common import let
 from reviewhouse.operators import keys
 from reviewhouse.operators import reviews as rv
 from reviewhouse.streaming.jobs import BATCH, start_query, write_batch
 
 
+def _store_latest(found: DataFrame, out_path: str, checkpoint: str, trigger_once: bool) -> StreamingQuery:
+    """Store the present answers of the keys that each batch touched."""
+    writer = found.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_batch(batch, out_path, batch_id))
+    return start_query(writer, checkpoint, trigger_once)
+
+
 def _keep_latest(rows: DataFrame, key: str, function: Callable, result: str, state: str, out_path: str, checkpoint: str, trigger_once: bool) -> StreamingQuery:
     """Run ``function`` for each key of each batch and store its list as the key's present answer."""
     found = rows.groupBy(key).applyInPandasWithState(function, f"{key} string, {result}", state, "update", "NoTimeout")
-    writer = found.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_batch(batch, out_path, batch_id))
-    return start_query(writer, checkpoint, trigger_once)
+    return _store_latest(found, out_path, checkpoint, trigger_once)
 
 
 def _present(spark: SparkSession, out_path: str, key: str, items: str) -> DataFrame:
@@ -37,18 +43,26 @@ def _present(spark: SparkSession, out_path: str, key: str, items: str) -> DataFr
 # ------------------------------------------------------------ sessions
 
 GAP_DAYS = 7
-SESSION = "first_date date, last_date date, review_count bigint, products bigint"
 
 
-def merged_sessions(sessions: list[tuple], gap_days: int) -> list[tuple]:
-    """Join sessions (first day, last day, reviews, products) that lie at most ``gap_days`` apart."""
-    out: list[tuple] = []
-    for first, last, count, products in sorted(sessions, key=lambda s: s[:2]):
-        if out and first - out[-1][1] <= gap_days:
-            before = out.pop()
-            first, last, count, products = before[0], max(last, before[1]), count + before[2], products | before[3]
-        out.append((first, last, count, products))
-    return out
+def sessions_of(visits: Column, gap_days: int) -> Column:
+    """The sessions of an array of (``review_date``, ``product_id``): a new one begins more than ``gap_days`` after the date before."""
+
+    def session(rows: Column) -> Column:
+        return F.struct(
+            F.get(rows, 0)["review_date"].alias("first_date"),
+            F.element_at(rows, -1)["review_date"].alias("last_date"),
+            F.size(rows).cast("long").alias("review_count"),
+            F.size(F.array_distinct(F.array_compact(rows["product_id"]))).cast("long").alias("products"),
+        )
+
+    def cut(rows: Column) -> Column:
+        gap = lambda i: F.datediff(F.get(rows, i)["review_date"], F.get(rows, i - 1)["review_date"])
+        begins = F.filter(F.sequence(F.lit(0), F.size(rows) - 1), lambda i: (i == 0) | (gap(i) > gap_days))
+        part = lambda begins: lambda at, n: let(F.slice(rows, at + 1, F.coalesce(F.get(begins, n + 1), F.size(rows)) - at), session)
+        return let(begins, lambda begins: F.transform(begins, part(begins)))
+
+    return let(F.sort_array(visits), cut)
 
 
 def reviewer_sessions(drops: DataFrame, out_path: str, checkpoint: str, gap_days: int = GAP_DAYS, trigger_once: bool = True) -> StreamingQuery:
@@ -58,20 +72,9 @@ def reviewer_sessions(drops: DataFrame, out_path: str, checkpoint: str, gap_days
     sessions. ``sessions_so_far`` reads the result. Reviewers without an id are left out.
     """
     facts = rv.fct_reviews(drops).where("reviewer_id IS NOT NULL")
-    rows = facts.select("reviewer_id", F.unix_date("review_date").alias("day"), "product_id")
-
-    def update(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sessions = [(first, last, count, frozenset(products)) for first, last, count, products in zip(*state.get, strict=True)] if state.exists else []
-        for batch in batches:
-            days = batch.groupby("day")["product_id"]
-            sessions = merged_sessions([*sessions, *((int(day), int(day), len(p), frozenset(p.dropna())) for day, p in days)], gap_days)
-        state.update(tuple([list(c) for c in zip(*[(a, b, n, sorted(p)) for a, b, n, p in sessions], strict=True)]))
-        date = lambda day: pd.Timestamp(day, unit="D").date()
-        found = [{"first_date": date(a), "last_date": date(b), "review_count": n, "products": len(p)} for a, b, n, p in sessions]
-        yield pd.DataFrame({"reviewer_id": [key[0]], "sessions": [found]})
-
-    state = "first array<int>, last array<int>, review_count array<bigint>, products array<array<string>>"
-    return _keep_latest(rows, "reviewer_id", update, f"sessions array<struct<{SESSION.replace(' ', ':').replace(',:', ',')}>>", state, out_path, checkpoint, trigger_once)
+    # The state of a reviewer is the date and product of each review.
+    visits = facts.groupBy("reviewer_id").agg(F.collect_list(F.struct("review_date", "product_id")).alias("visits"))
+    return _store_latest(visits.select("reviewer_id", sessions_of(F.col("visits"), gap_days).alias("sessions")), out_path, checkpoint, trigger_once)
 
 
 def sessions_so_far(spark: SparkSession, out_path: str) -> DataFrame:

@@ -44,6 +44,13 @@ def test_sessions(spark, streamed):
     assert bag(keyed.sessions_so_far(spark, f"{root}/sessions").collect()) == bag(wanted)
 
 
+def test_sessions_of_one_reviewer(spark):
+    visits = [(20, "b"), (1, "a"), (8, None), (8, "a"), (27, "b"), (28, "c"), (16, "a")]
+    rows = spark.createDataFrame([([(dt.date(2013, 5, day), product) for day, product in visits],)], "visits array<struct<review_date:date,product_id:string>>")
+    found = rows.select(F.inline(keyed.sessions_of(F.col("visits"), 7))).collect()
+    assert [tuple(r) for r in found] == [(dt.date(2013, 5, 1), dt.date(2013, 5, 8), 3, 1), (dt.date(2013, 5, 16), dt.date(2013, 5, 28), 4, 3)]
+
+
 def wanted_alerts(facts, hours):
     ratings = defaultdict(list)
     for f in facts:
