@@ -8,13 +8,15 @@ earlier answer back, and a batch that is replayed after a stop replaces its own
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from reviewhouse.functions.common import let
 from reviewhouse.operators import keys
@@ -28,12 +30,6 @@ def _store_latest(found: DataFrame, out_path: str, checkpoint: str, trigger_once
     return start_query(writer, checkpoint, trigger_once)
 
 
-def _keep_latest(rows: DataFrame, key: str, function: Callable, result: str, state: str, out_path: str, checkpoint: str, trigger_once: bool) -> StreamingQuery:
-    """Run ``function`` for each key of each batch and store its list as the key's present answer."""
-    found = rows.groupBy(key).applyInPandasWithState(function, f"{key} string, {result}", state, "update", "NoTimeout")
-    return _store_latest(found, out_path, checkpoint, trigger_once)
-
-
 def _present(spark: SparkSession, out_path: str, key: str, items: str) -> DataFrame:
     """One row for each item in the latest list of each key."""
     latest = keys.latest_per_key(spark.read.parquet(out_path), (key,), (BATCH,))
@@ -87,6 +83,8 @@ def sessions_so_far(spark: SparkSession, out_path: str) -> DataFrame:
 RECENT_HOURS = 720
 LEAST_RATINGS = 5
 FALL = 1  # star
+HELD_ROWS = 500_000  # ratings summed at once in a task
+ALERTS = pa.list_(pa.struct({"alert_us": pa.int64(), "recent_avg": pa.float64(), "earlier_avg": pa.float64()}))
 
 
 def falls(drops: list[tuple[int, int, int]], recent: int, least: int = LEAST_RATINGS, fall: int = FALL) -> list[tuple[int, float, float]]:
@@ -113,34 +111,46 @@ def falls(drops: list[tuple[int, int, int]], recent: int, least: int = LEAST_RAT
 def rating_drop_alerts(drops: DataFrame, out_path: str, checkpoint: str, recent_hours: int = RECENT_HOURS, trigger_once: bool = True) -> StreamingQuery:
     """Watch each product's ratings and keep the alerts for when the recent ones fall.
 
-    The state of a product is one sum for each drop that rated it. ``alerts_so_far`` reads the
-    result.
+    The state of a product is a sum for each drop that rated it, or a few where many tasks
+    read one drop. ``alerts_so_far`` reads the result.
     """
     facts = rv.fct_reviews(drops, extra=("ingest_ts",)).where("rating IS NOT NULL AND product_id IS NOT NULL")
     rows = facts.select("product_id", F.unix_micros("ingest_ts").alias("at"), F.lit(1).cast("long").alias("n"), F.col("rating").cast("long").alias("total"))
 
     def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Even the most reviewed product leaves a task as a few rows.
+        # Even the most reviewed product leaves a task as about one row for each drop.
+        held: list[pd.DataFrame] = []
+        add = lambda: pd.concat(held).groupby(["product_id", "at"], as_index=False).sum()
         for batch in batches:
-            yield batch.groupby(["product_id", "at"], as_index=False).sum()
+            held.append(batch)
+            if sum(map(len, held)) > HELD_ROWS:
+                held = [add()]
+                if len(held[0]) > HELD_ROWS // 2:
+                    yield held.pop()
+        if held:
+            yield add()
 
-    rows = rows.mapInPandas(summed, rows.schema)
+    rated = rows.mapInPandas(summed, rows.schema).groupBy("product_id").agg(F.collect_list(F.struct("at", "n", "total")).alias("drops"))
 
-    def update(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = {at: (n, total) for at, n, total in zip(*state.get, strict=True)} if state.exists else {}
-        had = bool(known) and bool(falls([(at, *known[at]) for at in sorted(known)], recent_hours * 3_600_000_000))
+    def alerts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, n, total in zip(batch["at"].tolist(), batch["n"].tolist(), batch["total"].tolist(), strict=True):
-                before = known.get(at, (0, 0))
-                known[at] = before[0] + n, before[1] + total
-        sums = [(at, *known[at]) for at in sorted(known)]
-        state.update(tuple([list(c) for c in zip(*sums, strict=True)]))
-        alerts = [{"alert_us": at, "recent_avg": new, "earlier_avg": old} for at, new, old in falls(sums, recent_hours * 3_600_000_000)]
-        if alerts or had:
-            yield pd.DataFrame({"product_id": [key[0]], "alerts": [alerts]})
-
-    result = "alerts array<struct<alert_us:bigint,recent_avg:double,earlier_avg:double>>"
-    return _keep_latest(rows, "product_id", update, result, "at array<bigint>, n array<bigint>, total array<bigint>", out_path, checkpoint, trigger_once)
+            drops = batch.column("drops")
+            at, n, total = (c.to_numpy() for c in drops.flatten().flatten())
+            row = np.repeat(np.arange(len(batch)), pc.list_value_length(drops).to_numpy())
+            # With fewer ratings a product has no alert, and never had one that a late rating could take back.
+            enough = np.flatnonzero(np.bincount(row, n, len(batch)) >= 2 * LEAST_RATINGS)
+            order = np.lexsort((at, row))
+            row, at, n, total = row[order], at[order], n[order], total[order]
+            starts = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (at[1:] != at[:-1])])[: len(row)])
+            row, at, n, total = row[starts], at[starts], np.add.reduceat(n, starts), np.add.reduceat(total, starts)
+            found = []
+            for first, end in zip(np.searchsorted(row, enough).tolist(), np.searchsorted(row, enough + 1).tolist(), strict=True):
+                sums = [*zip(*(c[first:end].tolist() for c in (at, n, total)), strict=True)]
+                found.append([{"alert_us": t, "recent_avg": new, "earlier_avg": old} for t, new, old in falls(sums, recent_hours * 3_600_000_000)])
+            yield pa.record_batch([batch.column("product_id").take(pa.array(enough)), pa.array(found, ALERTS)], ["product_id", "alerts"])
+
+    found = rated.mapInArrow(alerts, "product_id string, alerts array<struct<alert_us:bigint,recent_avg:double,earlier_avg:double>>")
+    return _store_latest(found, out_path, checkpoint, trigger_once)
 
 
 def alerts_so_far(spark: SparkSession, out_path: str) -> DataFrame:
