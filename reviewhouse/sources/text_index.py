@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewhouse.functions.common import let
+
 WORD = r"[\p{L}\p{Nd}]+"
 BUCKETS = 64
 
@@ -23,6 +25,18 @@ def words_of(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower)
 
 
+def counted_words(text: Column) -> Column:
+    """An array of each different ``word`` of a text and the ``times`` it occurs."""
+
+    def counts(words: Column) -> Column:
+        # Equal words stand side by side; each begins where the word before is another one.
+        begins = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: (i == 0) | (F.get(words, i) != F.get(words, i - 1)))
+        count = lambda begins: lambda at, n: F.struct(F.get(words, at).alias("word"), (F.coalesce(F.get(begins, n + 1), F.size(words)) - at).cast("long").alias("times"))
+        return let(begins, lambda begins: F.transform(begins, count(begins)))
+
+    return let(F.sort_array(words_of(text)), counts)
+
+
 def _bucket(word: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
 
@@ -46,8 +60,8 @@ class TextIndex:
         # Read back, because ids are only fixed once they are written.
         stored = self._table("texts")
         stored.agg(F.count(F.lit(1)).alias("texts"), F.sum("length").alias("words")).write.mode("overwrite").parquet(f"{self.root}/totals")
-        words = stored.select("text_id", "length", F.explode(words_of(F.col("text"))).alias("word"))
-        counted = words.groupBy("word", "text_id", "length").agg(F.count(F.lit(1)).alias("times"))
+        # Counted text by text, so no task holds the words of more than one.
+        counted = stored.select("text_id", "length", F.inline(counted_words(F.col("text"))))
         placed = counted.withColumn("bucket", _bucket(F.col("word"), self.buckets)).hint("rebalance", "bucket")
         placed.sortWithinPartitions("bucket", "word", "text_id").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(f"{self.root}/words")
 

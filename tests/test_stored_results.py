@@ -14,6 +14,7 @@ from reviewhouse.operators.products import product_rows
 from reviewhouse.plans import jobs, products
 from reviewhouse.sources import shards
 from reviewhouse.sources.tables import read_meta_lines, read_review_lines
+from reviewhouse.sources.text_index import counted_words
 from reviewhouse.sources.warehouse import Warehouse
 
 
@@ -79,3 +80,11 @@ def test_merged_products_equal_the_latest_records(spark, sf0001):
         latest[r["product_id"]] = (r["product_id"], r["category"], r["title"], r["price"], r["line_id"])
     found = jobs.incremental_product_merge(spark, sf0001).select("product_id", "category", "title", "price", "source_line_id").collect()
     assert len(latest) < records.count() and bag(found) == bag(latest.values())
+
+
+def test_words_are_counted_in_their_text(spark):
+    texts = spark.createDataFrame([("Tea, tea and TEA; très bien 2 b-b",), ("?",)], "text string").where("text <> '?'")
+    found = texts.select(F.inline(counted_words(F.col("text")))).collect()
+    assert {r["word"]: r["times"] for r in found} == {"tea": 3, "and": 1, "très": 1, "bien": 1, "2": 1, "b": 2} and len(found) == 6
+    plan = texts.select(counted_words(F.col("text")))._jdf.queryExecution().toString()
+    assert "Aggregate" not in plan
