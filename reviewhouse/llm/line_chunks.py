@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.llm.frames import id_key, let, read_table, stored, without
+from reviewhouse.llm.frames import id_key, let, parted, read_table, stored, without
 
 LEAST_WORDS = 8  # words in a run of lines that can be removed
 WORD_BYTES = 12  # so many bytes count as a word at least, for scripts without spaces
@@ -85,8 +85,11 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     # Equal hashes only make candidates; the bytes decide.
     gone = found.where(~is_first).join(kept, "hash").where(F.col("chunk") == F.col("kept"))
     gone = gone.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_text")).agg(F.collect_set(F.struct("start", "stop")).alias("_gone"))
+    gone = stored(gone, "lines-to-remove")
 
-    joined = docs.join(gone, (id_key("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_text")), "left")
+    maybe, others = parted(docs, id_key("doc_id"), gone.select("_id"))
+    joined = maybe.join(gone, (id_key("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_text")), "left")
+    joined = joined.unionByName(others, allowMissingColumns=True)
     places = F.flatten(F.transform("_gone", lambda w: F.sequence(w["start"], w["stop"] - 1)))
     left = lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places), lambda i: F.get(lines, i))
     rest = let(F.split("text", "\n"), lambda lines: let(left(lines), lambda x: F.struct(F.array_join(x, "\n").alias("text"), F.size(x).alias("left"))))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewhouse.llm.frames import id_key, read_table, stored
+from reviewhouse.llm.frames import id_key, parted, read_table, stored
 from reviewhouse.llm.words import mixed, pieces, runs, shingle_hashes, words_of
 from reviewhouse.operators.graph import connected_components
 
@@ -257,8 +257,9 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     pair = lambda other: F.xxhash64("component", F.least(own, other), F.greatest(own, other))
-    keyed = members.join(blocks, "component").select("id", "node", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), pair)).alias("key"))
-    exact = stored(_verified(docs.join(keyed, "id").select("key", "node", "text"), n, percent), "links")
+    keyed = stored(members.join(blocks, "component").select("id", "node", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), pair)).alias("key")), "members")
+    grouped, _ = parted(docs, F.col("id"), keyed.select("id"))
+    exact = stored(_verified(grouped.join(keyed, "id").select("key", "node", "text"), n, percent), "links")
     linked_nodes = connected_components(exact.select(F.explode(F.array("a", "b")).alias("id")).distinct(), exact)
 
     classes = nodes.select("node", "id").join(linked_nodes.select(F.col("id").alias("node"), "component"), "node", "left")

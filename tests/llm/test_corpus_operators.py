@@ -12,7 +12,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from reviewhouse.llm import benchmark_leaks, language_model, licenses, line_chunks, ngram_join, page_text, passages, quality, subwords, warc
+from reviewhouse.llm.frames import id_key, parted
 from reviewhouse.llm.suffix_array import suffix_array
 
 LAST_ID = 2**63 - 1
@@ -81,6 +84,17 @@ def test_links_match_all_pairs(docs, nothing, n, percent):
     assert ngram_join.link_documents(nothing, n, percent).count() == 0
 
 
+def test_texts_without_a_match_are_not_sent(spark):
+    rows = spark.range(3000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.lit("text").alias("text"))
+    wanted = {7, 8, 2999, LAST_ID}
+    maybe, others = parted(rows, id_key("doc_id"), spark.createDataFrame([(i,) for i in wanted], "id long"))
+    ids = lambda df: [LAST_ID if r.doc_id is None else r.doc_id for r in df.collect()]
+    assert wanted <= set(ids(maybe)) and len(ids(maybe)) < 50
+    assert sorted(ids(maybe) + ids(others)) == [*range(1, 3000), LAST_ID]
+    for part in (maybe, others):
+        assert "hashpartitioning" not in part._jdf.queryExecution().executedPlan().toString()
+
+
 def test_suffix_array_sorts_suffixes():
     draw = random.Random(0)
     for size in range(40):
