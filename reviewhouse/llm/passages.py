@@ -11,7 +11,7 @@ ones side by side, and the smallest document id among them keeps its bytes.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from reviewhouse.llm import words
 from reviewhouse.llm.blocks import packed
-from reviewhouse.llm.frames import id_key, read_table, stored
-from reviewhouse.llm.suffix_array import suffix_array
+from reviewhouse.llm.frames import LAST_ID, id_key, read_table, stored
+from reviewhouse.llm.suffix_array import sorted_suffixes
 
 WINDOW = 50
 ANCHOR = 16
@@ -63,8 +63,8 @@ class Anchors:
         new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (text[starts][1:] != text[starts][:-1])])[: len(place)])
         self.first, self.text = starts[new], text[starts[new]]
         self.last = starts[np.concatenate([new[1:] - 1, [len(starts) - 1]])[: len(new)]]
-        # 48 bits are enough to find fellows, as their bytes are compared in the end, and travel lighter.
-        self.keys, self.place = hashes[place[new]] >> np.uint64(16), place[new]
+        # 40 bits are enough to find fellows, as their bytes are compared in the end, and travel lighter.
+        self.keys, self.place = hashes[place[new]] >> np.uint64(24), place[new]
 
 
 def _blocks(column: pa.ChunkedArray) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -116,8 +116,9 @@ def _shared_keys(blocks: DataFrame) -> DataFrame:
     return blocks.mapInArrow(keys, schema).repartition("key").sortWithinPartitions("key").mapInArrow(several, schema)
 
 
-SPANS = pa.schema({"key": pa.int64(), "id": pa.int64(), "block": pa.int64(), "row": pa.int32(), "start": pa.int64(), "windows": pa.int32(), "anchor": pa.int32(), "bytes": pa.binary()})
-SPANS_SQL = "key long, id long, block long, row int, start long, windows int, anchor int, bytes binary"
+# ``place`` is 64 times the start of the windows, plus how far behind it the anchor stands: every column is a number more to send.
+SPANS = pa.schema({"key": pa.int64(), "id": pa.int64(), "block": pa.int64(), "row": pa.int32(), "place": pa.int64(), "bytes": pa.binary()})
+SPANS_SQL = "key long, id long, block long, row int, place long, bytes binary"
 
 
 def _occurrences(held: pa.Table, shared: pa.Table, common_from: int) -> pa.Table:
@@ -143,107 +144,103 @@ def _occurrences(held: pa.Table, shared: pa.Table, common_from: int) -> pa.Table
         use &= ~common
         data, begin = anchors.data.tobytes(), anchors.at[anchors.text]
 
-        def table(keys, text, start, windows, anchor, strings, row=row, ids=ids):
-            return pa.table([pa.array(keys), pa.array(ids[text]), pa.array(np.full(len(text), block)), pa.array((row + text).astype(np.int32)), pa.array(start), pa.array(windows.astype(np.int32)), pa.array(anchor.astype(np.int32)), strings], schema=SPANS)
+        def table(keys, text, start, anchor, strings, row=row, ids=ids):
+            return pa.table([pa.array(keys), pa.array(ids[text]), pa.array(np.full(len(text), block)), pa.array((row + text).astype(np.int32)), pa.array(start * 64 + anchor), strings], schema=SPANS)
 
         first, last = anchors.first[use], anchors.last[use]
         strings = [data[a : b + WINDOW] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
-        out.append(table(keys[use], anchors.text[use], first - begin[use], last - first + 1, anchors.place[use] - first, pa.array(strings, pa.binary())))
+        out.append(table(keys[use], anchors.text[use], first - begin[use], anchors.place[use] - first, pa.array(strings, pa.binary())))
         if common.any():
             windows = (anchors.last - anchors.first + 1)[common]
             text = np.repeat(anchors.text[common], windows)
             start = np.repeat(anchors.first[common] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
             hashes = _rolled(anchors.data, WINDOW)[start].view(np.int64)
-            out.append(table(hashes, text, start - anchors.at[text], np.ones(len(text)), np.zeros(len(text)), pa.nulls(len(text), pa.binary())))
+            out.append(table(hashes, text, start - anchors.at[text], 0, pa.nulls(len(text), pa.binary())))
     return pa.concat_tables(out) if out else SPANS.empty_table()
 
 
-def _contents(strings: pa.ChunkedArray) -> np.ndarray:
-    """A hash of each string; a null is empty."""
+def _buffer(strings: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings in a row, and where each begins (and the last ends). A null is empty."""
     strings = pc.fill_null(pa.concat_arrays(strings.chunks).cast(pa.large_binary()), b"")
     _, offsets, data = strings.buffers()
     at = np.frombuffer(offsets, np.int64, len(strings) + 1, strings.offset * 8)
-    data, at = np.frombuffer(data or b"", np.uint8)[at[0] : at[-1]], at - at[0]
+    return np.frombuffer(data or b"", np.uint8)[at[0] : at[-1]], at - at[0]
+
+
+def _hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the stretches of ``data`` between given places."""
     up, down = words.powers_up_to(len(data) + 1)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTES[data] * up[: len(data)], dtype=np.uint64)])
-    return words.mixed((total[at[1:]] - total[at[:-1]]) * down[at[:-1]])
-
-
-def _first_documents(strings: list[bytes], ids: list[int]) -> list[list[int]]:
-    """For each window of each string, the smallest id of a string that has the same window."""
-    joined = b"".join(strings)
-    starts = [0]
-    for s in strings:
-        starts.append(starts[-1] + len(s))
-    owner = [k for k, s in enumerate(strings) for _ in s]
-    firsts: list[list[int]] = [[0] * (len(s) - WINDOW + 1) for s in strings]
-    last, alike = None, []
-
-    def close() -> None:
-        least = min((ids[k] for k, _ in alike), default=0)
-        for k, i in alike:
-            firsts[k][i] = least
-
-    for place in suffix_array(joined):
-        k = owner[place]
-        i = place - starts[k]
-        if i < len(firsts[k]):
-            window = joined[place : place + WINDOW]
-            if window != last:
-                close()
-                last, alike = window, []
-            alike.append((k, i))
-    close()
-    return firsts
-
-
-def _alike_around(anchors: dict[bytes, int]) -> list[bytes]:
-    """Those of the strings (with the place of their anchor) that can share a window with another.
+    return lambda start, end: words.mixed((total[end] - total[start]) * down[start])
+
+
+def _counted(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each length, in a row."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def _alike_around(data: np.ndarray, at: np.ndarray, anchor: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Which of the different strings can share a window with another one of their key.
 
     A window reaches at least half of its other bytes to the left or to the right of the anchor.
     """
-    half = (WINDOW - ANCHOR) // 2
-    left: dict[bytes, list[bytes]] = {}
-    right: dict[bytes, list[bytes]] = {}
-    for s, at in anchors.items():
-        if at >= half:
-            left.setdefault(s[at - half : at], []).append(s)
-        if len(s) - at - ANCHOR >= half:
-            right.setdefault(s[at + ANCHOR : at + ANCHOR + half], []).append(s)
-    return list(dict.fromkeys(s for side in (left, right) for same in side.values() if len(same) > 1 for s in same))
+    half, hashed = (WINDOW - ANCHOR) // 2, _hashes(data)
+    found = np.zeros(len(key), bool)
+    left, right = at[:-1] + anchor, at[:-1] + anchor + ANCHOR
+    for fits, start in ((anchor >= half, left - half), (at[1:] - right >= half, right)):
+        fits = np.flatnonzero(fits)
+        around = words.mixed(hashed(start[fits], start[fits] + half) + key[fits].view(np.uint64))
+        _, number, n = np.unique(around, return_inverse=True, return_counts=True)
+        found[fits[n[number] > 1]] = True
+    return found
+
+
+def _first_documents(data: np.ndarray, at: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of each string the smallest id of a string that has the same window, and how many windows each has."""
+    windows = np.maximum(np.diff(at) - WINDOW + 1, 0)
+    if not windows.any():
+        return np.zeros(0, np.int64), windows
+    place = np.repeat(at[:-1], windows) + _counted(windows)
+    id_at = np.full(len(data), LAST_ID)
+    id_at[place] = np.repeat(ids, windows)
+    # Equal windows stand side by side in the suffix array. What runs over the end of its string has no say.
+    order, rank = sorted_suffixes(data, WINDOW)
+    ends = np.flatnonzero(np.concatenate([[True], np.diff(rank[order]) > 0]))
+    return np.minimum.reduceat(id_at[order], ends)[rank[place]], windows
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of windows sorted by key and id: the stretches of bytes that a smaller id has as well."""
     for table in words.runs(batches, "key"):
-        key, ids, row, block, start, windows, anchor = (table.column(c).to_numpy() for c in ("key", "id", "row", "block", "start", "windows", "anchor"))
-        content = _contents(table.column("bytes"))
-        begins = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        length = np.diff(np.append(begins, len(key)))
-        alike = np.minimum.reduceat(content, begins) == np.maximum.reduceat(content, begins)
-        # Equal strings all through: every window first stands in the smallest id.
-        gone = np.flatnonzero(np.repeat(alike, length) & (ids > np.repeat(ids[begins], length)))
-        out = [(block[gone], row[gone], start[gone], start[gone] + windows[gone] + WINDOW - 1)]
-        more: list[tuple[int, int, int, int]] = []
-        strings = table.column("bytes")
-        for a, b in zip(begins[~alike].tolist(), (begins + length)[~alike].tolist(), strict=True):
-            distinct: dict[bytes, int] = {}
-            own = strings.slice(a, b - a).to_pylist()
-            for s, i in zip(own, ids[a:b].tolist(), strict=True):
-                distinct.setdefault(s, i)  # ids ascend
-            alike_around = _alike_around(dict(zip(own, anchor[a:b].tolist(), strict=True)))
-            firsts = dict(zip(alike_around, _first_documents(alike_around, [distinct[s] for s in alike_around]), strict=True)) if len(alike_around) > 1 else {}
-            for k, s in enumerate(own, a):
-                end = -1
-                # A string without a fellow can still be a copy of one from an earlier document.
-                for i, first in enumerate(firsts.get(s) or [distinct[s]] * int(windows[k])):
-                    if first < ids[k]:
-                        if i > end:
-                            more.append((block[k], row[k], start[k] + i, start[k] + i + WINDOW))
-                        else:
-                            more[-1] = (*more[-1][:3], start[k] + i + WINDOW)
-                        end = i + WINDOW
-        out += [tuple(np.array(x) for x in zip(*more, strict=True))] if more else []
+        key, ids, row, block, place = (table.column(c).to_numpy() for c in ("key", "id", "row", "block", "place"))
+        start, anchor = place // 64, place % 64
+        data, at = _buffer(table.column("bytes"))
+        # Equal strings have equal anchors, so they have the same key. The first one has the smallest id.
+        _, first, number = np.unique(_hashes(data)(at[:-1], at[1:]) + words.mixed(key.view(np.uint64)), return_index=True, return_inverse=True)
+        later = ids > ids[first[number]]
+        gone = np.flatnonzero(later)
+        out = [(block[gone], row[gone], start[gone], start[gone] + np.maximum(np.diff(at)[gone], WINDOW))]
+
+        # Different strings can share some of their windows.
+        def strings(rows: np.ndarray, table=table) -> tuple[np.ndarray, np.ndarray]:
+            return _buffer(pa.chunked_array([table.column("bytes").combine_chunks().take(pa.array(rows))]))
+
+        _, of_key, n = np.unique(key[first], return_inverse=True, return_counts=True)
+        several = first[n[of_key] > 1]
+        several = several[_alike_around(*strings(several), anchor[several], key[several])]
+        least, counts = _first_documents(*strings(several), ids[several])
+        # Rows of the smallest id that has a string, repeated ones included.
+        place = np.full(len(key), -1)
+        place[several] = np.arange(len(several))
+        place = np.where(later, -1, place[first[number]])
+        own = np.flatnonzero(place >= 0)
+        n = counts[place[own]]
+        of, i = np.repeat(own, n), _counted(n)
+        shared = least[np.repeat((np.cumsum(counts) - counts)[place[own]], n) + i] < ids[of]
+        of, i = of[shared], i[shared]
+        new = np.concatenate([[True], (of[1:] != of[:-1]) | (i[1:] != i[:-1] + 1)])[: len(of)]
+        begin, end = np.flatnonzero(new), np.flatnonzero(np.append(new[1:], True)[: len(of)])
+        out.append((block[of[begin]], row[of[begin]], start[of[begin]] + i[begin], start[of[begin]] + i[end] + WINDOW))
         yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*out, strict=True)], ["block", "row", "start", "end"])
 
 

@@ -1,77 +1,42 @@
-"""Suffix arrays by grouping, in two linear passes and without recursion."""
+"""Suffix arrays by doubling: suffixes in the order of their first bytes give the order of twice as many."""
 
 from __future__ import annotations
 
+import numpy as np
 
-def suffix_array(text: bytes) -> list[int]:
-    """Starts of all suffixes of ``text`` in the order of the suffixes.
+FIRST = 7  # bytes, and the end of the text as one more value, that fit one number
 
-    The first pass sorts suffixes into groups by their longest Lyndon prefix. Groups are taken from the
-    largest down. The nearest earlier suffix in a smaller group (the previous-smaller pointer) has a Lyndon
-    prefix that ends with the current one, so it moves to a new group right above its own; with more
-    repetitions it moves higher. The second pass walks the sorted suffixes and puts each one's predecessor,
-    and what its pointers lead to, at the front of their groups.
-    """
-    n = len(text)
-    # The members of a group stand side by side in ``row``, and a group is named by its first place there.
-    # That is also its first place in the final order, so names compare as groups do.
-    begin = [0] * 257
-    for c in text:
-        begin[c + 1] += 1
-    for c in range(256):
-        begin[c + 1] += begin[c]
-    group = [begin[c] for c in text]
-    size = [0] * n
-    row, place_of = [0] * n, [0] * n
-    for i, g in enumerate(group):
-        place_of[i] = g + size[g]
-        row[place_of[i]] = i
-        size[g] += 1
-    smaller = [-1] * n
 
-    end = n
-    while end:
-        g = group[row[end - 1]]
-        times: dict[int, int] = {}
-        for i in sorted(row[g:end]):  # pointers of earlier members are followed
-            j = i - 1
-            while j >= 0 and group[j] >= g:
-                j = smaller[j]
-            smaller[i] = j
-            if j >= 0:
-                times[j] = times.get(j, 0) + 1
-        moves: dict[tuple[int, int], list[int]] = {}
-        for j, n_times in times.items():
-            moves.setdefault((n_times, group[j]), []).append(j)
-        for key in sorted(moves, reverse=True):
-            old, moved = key[1], moves[key]
-            if len(moved) == size[old]:
-                continue
-            # What moves trades places with the last ones that stay.
-            new = old + size[old]
-            for j in moved:
-                new -= 1
-                other, at = row[new], place_of[j]
-                row[new], row[at] = j, other
-                place_of[j], place_of[other] = new, at
-            for j in moved:
-                group[j] = new
-            size[old] -= len(moved)
-            size[new] = len(moved)
-        end = g
+def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the values in ascending order, and the rank of each; equal ones share it."""
+    order = np.argsort(values)
+    ascending = values[order]
+    rank = np.zeros(len(values), np.int64)
+    rank[order[1:]] = np.cumsum(ascending[1:] != ascending[:-1])
+    return order, rank
+
 
-    free = list(range(n))
-    order = [-1] * n
-    placed = [False] * n
+def sorted_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all suffixes in the order of their first ``depth`` bytes, and the rank of the suffix at each place.
+
+    Suffixes with the same first ``depth`` bytes stand side by side and share their rank. The number of sorts
+    grows with the logarithm of ``depth`` alone.
+    """
+    n, width = len(text), min(FIRST, depth)
+    padded = np.concatenate([text.astype(np.int64) + 1, np.zeros(FIRST, np.int64)])
+    value = np.zeros(n, np.int64)
+    for i in range(width):
+        value = value << 9 | padded[i : i + n]
+    order, rank = _ranked(value)
+    while width < depth and n and rank[order[-1]] < n - 1:
+        step = min(width, depth - width)
+        after = np.zeros(n, np.int64)
+        after[: max(n - step, 0)] = rank[step:] + 1
+        order, rank = _ranked(rank * (n + 1) + after)
+        width += step
+    return order, rank
 
-    def place(j: int) -> None:
-        while j >= 0 and not placed[j]:
-            placed[j] = True
-            order[free[group[j]]] = j
-            free[group[j]] += 1
-            j = smaller[j]
 
-    place(n - 1)
-    for i in range(n):
-        place(order[i] - 1)
-    return order
+def suffix_array(text: bytes) -> list[int]:
+    """Starts of all suffixes of ``text`` in the order of the suffixes."""
+    return sorted_suffixes(np.frombuffer(text, np.uint8), len(text))[0].tolist()

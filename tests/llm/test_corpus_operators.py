@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reviewhouse.llm import benchmark_leaks, language_model, licenses, line_chunks, ngram_join, page_text, passages, quality, subwords, warc
 from reviewhouse.llm.frames import id_key, parted
-from reviewhouse.llm.suffix_array import suffix_array
+from reviewhouse.llm.suffix_array import sorted_suffixes, suffix_array
 
 LAST_ID = 2**63 - 1
 SYLLABLES = ["ka", "lo", "mi", "ter", "un", "vex", "é", "so"]
@@ -102,6 +103,17 @@ def test_suffix_array_sorts_suffixes():
         assert suffix_array(text) == sorted(range(size), key=lambda i: text[i:])
 
 
+def test_long_texts_are_sorted_in_few_steps():
+    text = bytes(random.Random(1).choices(b"abcd", k=1_500_000))
+    began = time.process_time()
+    order = suffix_array(text)
+    assert time.process_time() - began < 4
+    assert all(text[a : a + 60] <= text[b : b + 60] for a, b in zip(order, order[1:], strict=False))
+    # By their first bytes only: equal ones share a rank.
+    order, rank = sorted_suffixes(np.frombuffer(b"abcabcabd", np.uint8), 2)
+    assert rank.tolist() == [0, 1, 3, 0, 1, 3, 0, 2, 4] and sorted(order.tolist()) == list(range(9))
+
+
 @pytest.mark.parametrize("common", [passages.COMMON, 1])
 def test_repeated_bytes_go(docs, nothing, common):
     rows = [(LAST_ID if i is None else i, (t or "").encode()) for i, t in ROWS]
