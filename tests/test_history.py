@@ -7,10 +7,14 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
 from compare import assert_same_bag, bag
-from reviewhouse.operators.recommend import recommend
+from reviewhouse.operators.recommend import Best, _best_for, recommend
 from reviewhouse.plans import history, jobs, joined, products, reviews
 from reviewhouse.sources.tables import read_reviews
 from reviewhouse.sources.warehouse import Warehouse
@@ -122,3 +126,34 @@ def test_recommendations_beat_popularity(spark):
     plain = sum(item in [i for i in popular if (p, i) not in rated][:10] for p, item in left_out.items())
     assert sum(item in found[p] for p, item in left_out.items()) > 1.5 * plain
     assert recommend(df.limit(0), "person", "item", "stars").count() == 0
+
+
+def test_best_items_equal_those_of_all_scores(spark):
+    draw = random.Random(5)
+    pairs = sorted({(draw.randrange(60), int(draw.paretovariate(0.6)) % 400) for _ in range(900)} | {(60, i) for i in range(395)})
+    seen = spark.createDataFrame(pairs, "member_n int, item_n int")
+    model = ALS(rank=4, maxIter=2, implicitPrefs=True, userCol="member_n", itemCol="item_n", ratingCol="stars", seed=1).fit(seen.withColumn("stars", F.hash("member_n", "item_n") % 3 + 0.5))
+    items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    wanted = {r.id: sorted((float(f @ r.features) for i, f in items.items() if (r.id, i) not in set(pairs)), reverse=True)[:10] for r in model.userFactors.collect()}
+    # Slabs so small that many members need more than the first one.
+    found = defaultdict(list)
+    for r in _best_for(model, seen, 10, slab=20).orderBy("member_n", "position").collect():
+        assert (r.member_n, r.item_n) not in pairs and r.position == len(found[r.member_n]) + 1
+        found[r.member_n].append(r.score)
+    assert set(found) == {m for m, scores in wanted.items() if scores}
+    assert all(np.allclose(scores, wanted[m], atol=1e-5) for m, scores in found.items())
+
+
+def test_short_vectors_are_not_looked_at():
+    items = np.random.default_rng(3).normal(size=(20_000, 8)).astype(np.float32)
+    items /= np.arange(1, 20_001, dtype=np.float32)[:, None]
+    members = pa.table({"features": pa.array(list(np.eye(8, dtype=np.float32)), pa.list_(pa.float32())), "seen": pa.array([[3, 5]] * 8, pa.list_(pa.int32()))})
+    looked = []
+
+    class Counting(Best):
+        def _take(self, members, items, *more):
+            looked.append(len(members) * len(items))
+            super()._take(members, items, *more)
+
+    Counting(members, 10).look_through(np.arange(20_000, dtype=np.int32), items)
+    assert 0 < sum(looked) < 8 * 20_000 / 10
