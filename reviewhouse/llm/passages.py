@@ -26,6 +26,7 @@ from reviewhouse.llm.suffix_array import sorted_suffixes
 
 WINDOW = 50
 ANCHOR = 16
+PRESSED = 6  # compression level of the packed texts
 COMMON = 20_000  # an anchor with more occurrences is too common for one suffix array
 
 LOW = np.uint64(0xFFFFFFFF)
@@ -116,9 +117,11 @@ def _shared_keys(blocks: DataFrame) -> DataFrame:
     return blocks.mapInArrow(keys, schema).repartition("key").sortWithinPartitions("key").mapInArrow(several, schema)
 
 
-# ``place`` is 64 times the start of the windows, plus how far behind it the anchor stands: every column is a number more to send.
-SPANS = pa.schema({"key": pa.int64(), "id": pa.int64(), "block": pa.int64(), "row": pa.int32(), "place": pa.int64(), "bytes": pa.binary()})
-SPANS_SQL = "key long, id long, block long, row int, place long, bytes binary"
+# ``place`` holds the row in its block, the start of the windows and how far behind it the anchor stands, in 26, 31 and
+# 6 bits: every column is a number more to send.
+SPANS = pa.schema({"key": pa.int64(), "id": pa.int64(), "block": pa.int64(), "place": pa.int64(), "bytes": pa.binary()})
+SPANS_SQL = "key long, id long, block long, place long, bytes binary"
+START_BITS, ANCHOR_BITS = 31, 6
 
 
 def _occurrences(held: pa.Table, shared: pa.Table, common_from: int) -> pa.Table:
@@ -145,7 +148,7 @@ def _occurrences(held: pa.Table, shared: pa.Table, common_from: int) -> pa.Table
         data, begin = anchors.data.tobytes(), anchors.at[anchors.text]
 
         def table(keys, text, start, anchor, strings, row=row, ids=ids):
-            return pa.table([pa.array(keys), pa.array(ids[text]), pa.array(np.full(len(text), block)), pa.array((row + text).astype(np.int32)), pa.array(start * 64 + anchor), strings], schema=SPANS)
+            return pa.table([pa.array(keys), pa.array(ids[text]), pa.array(np.full(len(text), block)), pa.array(((row + text) << START_BITS | start) << ANCHOR_BITS | anchor), strings], schema=SPANS)
 
         first, last = anchors.first[use], anchors.last[use]
         strings = [data[a : b + WINDOW] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
@@ -212,8 +215,9 @@ def _first_documents(data: np.ndarray, at: np.ndarray, ids: np.ndarray) -> tuple
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of windows sorted by key and id: the stretches of bytes that a smaller id has as well."""
     for table in words.runs(batches, "key"):
-        key, ids, row, block, place = (table.column(c).to_numpy() for c in ("key", "id", "row", "block", "place"))
-        start, anchor = place // 64, place % 64
+        key, ids, block, place = (table.column(c).to_numpy() for c in ("key", "id", "block", "place"))
+        row = (place >> START_BITS + ANCHOR_BITS).astype(np.int32)
+        start, anchor = place >> ANCHOR_BITS & (1 << START_BITS) - 1, place & (1 << ANCHOR_BITS) - 1
         data, at = _buffer(table.column("bytes"))
         # Equal strings have equal anchors, so they have the same key. The first one has the smallest id.
         _, first, number = np.unique(_hashes(data)(at[:-1], at[1:]) + words.mixed(key.view(np.uint64)), return_index=True, return_inverse=True)
@@ -272,7 +276,8 @@ def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     bytes; rows without an id come last, as id 2**63 - 1. Matches are judged on the texts as they came in.
     Windows of anchors that occur more than ``common`` times are matched one by one instead of in a suffix array.
     """
-    blocks = stored(packed(docs.select(id_key("doc_id").alias("id"), "text")), "blocks")
+    # The texts are stored once and sent twice, so it pays to press them well.
+    blocks = stored(packed(docs.select(id_key("doc_id").alias("id"), "text"), level=PRESSED), "blocks")
     shared = stored(_shared_keys(blocks), "shared-keys")
     spans = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(lambda held, keys: _occurrences(held, keys, common), SPANS_SQL)
     gone = spans.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_removed, "block long, row int, start long, end long")

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewhouse.llm import benchmark_leaks, language_model, licenses, line_chunks, ngram_join, page_text, passages, quality, subwords, warc
+from reviewhouse.llm.blocks import packed
 from reviewhouse.llm.frames import id_key, parted
 from reviewhouse.llm.suffix_array import sorted_suffixes, suffix_array
 
@@ -374,3 +375,12 @@ def test_pipeline(spark):
         assert left.columns == docs.columns and 0 < left.count() <= docs.count()
         assert stage(spark, docs.limit(0), data).count() == 0
         docs = left
+
+
+def test_texts_can_be_packed_smaller(spark):
+    draw = random.Random(4)
+    words = ["".join(draw.choices("etaoinshrdlu", k=draw.randint(2, 9))) for _ in range(3000)]
+    rows = [(i, " ".join(words[int(draw.paretovariate(0.7)) % 3000] for _ in range(300))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "id long, text string").coalesce(1)
+    size = lambda **how: sum(len(r.docs) for r in packed(docs, **how).collect())
+    assert size(level=passages.PRESSED) < 0.95 * size()
